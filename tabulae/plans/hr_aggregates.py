@@ -177,6 +177,12 @@ def hire_date_count_per_employee(spark: SparkSession, folder: str, rows: int = 1
     return top_k(grouped, [F.col("total_hire_date").asc(), F.col("employee_id").asc()], rows)
 
 
+HIRE_DATE_COUNT_PER_EMPLOYEE_SQL = """
+SELECT employee_id, first_name, last_name, count(hire_date) AS total_hire_date FROM employees
+GROUP BY employee_id, first_name, last_name ORDER BY total_hire_date ASC, employee_id ASC LIMIT 100
+"""
+
+
 def salary_bands_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Employees per (department, salary band) pair that occurs."""
     return (

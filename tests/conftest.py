@@ -7,7 +7,6 @@ import datetime as dt
 import math
 import os
 import tempfile
-from collections import Counter
 
 import duckdb
 import pytest
@@ -58,25 +57,43 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(value, digits: int):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return round(value, digits) if abs(value) < 1e12 else float(f"{value:.12e}")
+def _norm(value):
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
-        return tuple(_norm(v, digits) for v in value)
+        return tuple(_norm(v) for v in value)
     return value
 
 
+def _split(row: tuple) -> tuple[tuple, tuple]:
+    """(exact part, float part) of a row; floats are compared with a tolerance."""
+    exact, floats = [], []
+    for v in row:
+        v = _norm(v)
+        if isinstance(v, float):
+            exact.append("<float>" if not math.isnan(v) else "NaN")
+            floats.append(v if not math.isnan(v) else 0.0)
+        else:
+            exact.append(v)
+    return tuple(exact), tuple(floats)
+
+
 def rows_of(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], digits: int = 6) -> None:
-    got = Counter(tuple(_norm(v, digits) for v in r) for r in actual)
-    want = Counter(tuple(_norm(v, digits) for v in r) for r in expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing={list(missing.items())[:5]} extra={list(extra.items())[:5]}"
+def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
+    """Same multiset of rows; floats equal within a relative tolerance."""
+    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+    groups: dict = {}
+    for r in actual:
+        k, f = _split(r)
+        groups.setdefault(k, [[], []])[0].append(f)
+    for r in expected:
+        k, f = _split(r)
+        groups.setdefault(k, [[], []])[1].append(f)
+    for key, (got, want) in groups.items():
+        assert len(got) == len(want), f"row {key}: {len(got)} found, {len(want)} expected"
+        for a, b in zip(sorted(got), sorted(want)):
+            for x, y in zip(a, b):
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), f"row {key}: {a} != {b}"
