@@ -90,3 +90,57 @@ m AS (
   FROM e)
 SELECT metric, value::BIGINT AS value FROM m UNPIVOT (value FOR metric IN (COLUMNS(*)))
 """
+
+
+def employee_change_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks on the HR change feed before merging, as (metric, value) rows:
+    events (rows), distinct_events (different change_id), inserts, updates,
+    deletes and unknown_ops (distinct events by operation, trimmed and
+    lower-cased), insert_existing (inserts naming an existing employee) and
+    change_missing (updates or deletes naming no employee).  0 when empty.
+
+    Events are reduced to one row per (employee, operation) with its count
+    before they meet the employee ids, so the join sees each key once.
+    """
+    changes = read_table(spark, folder, "employee_changes")
+    op = F.lower(F.trim(F.col("op")))
+    kind = F.when(op.isin("insert", "update", "delete"), op).otherwise(F.lit("unknown"))
+    distinct_events = changes.select("change_id", "employee_id", kind.alias("kind")).dropDuplicates(["change_id"])
+    per_key = distinct_events.groupBy("employee_id", "kind").agg(F.count(F.lit(1)).alias("_n"))
+    ids = read_table(spark, folder, "employees").select("employee_id", F.lit(True).alias("_exists"))
+    flagged = per_key.join(ids, "employee_id", "left")
+    exists = F.coalesce(F.col("_exists"), F.lit(False))
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long")
+
+    kinds = flagged.agg(
+        total(F.lit(True)).alias("distinct_events"),
+        total(F.col("kind") == "insert").alias("inserts"),
+        total(F.col("kind") == "update").alias("updates"),
+        total(F.col("kind") == "delete").alias("deletes"),
+        total(F.col("kind") == "unknown").alias("unknown_ops"),
+        total((F.col("kind") == "insert") & exists).alias("insert_existing"),
+        total(F.col("kind").isin("update", "delete") & ~exists).alias("change_missing"),
+    )
+    events = changes.agg(F.count(F.lit(1)).alias("events"))
+    names = ["distinct_events", "inserts", "updates", "deletes", "unknown_ops", "insert_existing", "change_missing"]
+    return metric_rows(events, ["events"]).unionByName(metric_rows(kinds, names))
+
+
+EMPLOYEE_CHANGE_FEED_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT change_id, employee_id, lower(trim(op)) AS op FROM employee_changes),
+m AS (
+  SELECT (SELECT count(*) FROM employee_changes) AS events,
+         count(*) AS distinct_events,
+         count(*) FILTER (WHERE op = 'insert') AS inserts,
+         count(*) FILTER (WHERE op = 'update') AS updates,
+         count(*) FILTER (WHERE op = 'delete') AS deletes,
+         count(*) FILTER (WHERE op NOT IN ('insert', 'update', 'delete')) AS unknown_ops,
+         count(*) FILTER (WHERE op = 'insert' AND employee_id IN (SELECT employee_id FROM employees))
+           AS insert_existing,
+         count(*) FILTER (WHERE op IN ('update', 'delete')
+                          AND employee_id NOT IN (SELECT employee_id FROM employees)) AS change_missing
+  FROM d)
+SELECT metric, value::BIGINT AS value FROM m UNPIVOT (value FOR metric IN (COLUMNS(*)))
+"""

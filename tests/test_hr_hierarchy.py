@@ -7,7 +7,12 @@ import pytest
 
 from tabulae.operators.hierarchy import management_chains, subordinate_counts
 from tabulae.plans.hr_hierarchy import employee_management_depth, reporting_tree_size
-from tabulae.plans.hr_quality import EMPLOYEE_REFERENCE_AUDIT_SQL, employee_reference_audit
+from tabulae.plans.hr_quality import (
+    EMPLOYEE_CHANGE_FEED_AUDIT_SQL,
+    EMPLOYEE_REFERENCE_AUDIT_SQL,
+    employee_change_feed_audit,
+    employee_reference_audit,
+)
 
 from .conftest import assert_same_rows, data_folder, duck, rows_of
 
@@ -79,3 +84,10 @@ def test_reference_audit_matches_sql(spark, dataset):
     folder = data_folder(dataset)
     expected = duck(folder).execute(EMPLOYEE_REFERENCE_AUDIT_SQL).fetchall()
     assert_same_rows(rows_of(employee_reference_audit(spark, folder)), expected)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_change_feed_audit_matches_sql(spark, dataset):
+    folder = data_folder(dataset)
+    expected = duck(folder).execute(EMPLOYEE_CHANGE_FEED_AUDIT_SQL).fetchall()
+    assert_same_rows(rows_of(employee_change_feed_audit(spark, folder)), expected)
