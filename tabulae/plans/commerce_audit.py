@@ -157,3 +157,16 @@ def order_dedup_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ORDER_DEDUP_CLEAN_SQL = "SELECT DISTINCT * FROM order_lines"
+
+
+def order_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of rows in the order table, repeated rows included."""
+    return _orders(spark, folder).agg(F.count(F.lit(1)).alias("total_registros"))
+
+
+ORDER_ROW_COUNT_SQL = "SELECT count(*) AS total_registros FROM order_lines"
+
+
+def order_preview(spark: SparkSession, folder: str, rows: int = 5) -> DataFrame:
+    """Any ``rows`` order rows with all 39 columns, as a first look at the data."""
+    return _orders(spark, folder).limit(rows)

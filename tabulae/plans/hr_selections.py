@@ -242,3 +242,11 @@ def departments_without_location(spark: SparkSession, folder: str) -> DataFrame:
 DEPARTMENTS_WITHOUT_LOCATION_SQL = """
 SELECT department_id, department_name FROM departments WHERE location_id IS NULL
 """
+
+
+def all_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Every employee row with every column, as stored."""
+    return _employees(spark, folder).select("*")
+
+
+ALL_EMPLOYEES_SQL = "SELECT * FROM employees"

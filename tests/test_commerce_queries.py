@@ -79,3 +79,10 @@ def test_approx_price_percentiles_rank(spark, dataset):
     assert {r[0] for r in got} == set(groups)
     for cat, p50, p95 in got:
         assert _rank_ok(groups[cat], 0.5, p50) and _rank_ok(groups[cat], 0.95, p95), cat
+
+
+def test_row_count_and_preview(spark):
+    folder = data_folder("odd")
+    assert rows_of(audit.order_row_count(spark, folder)) == duck(folder).execute(audit.ORDER_ROW_COUNT_SQL).fetchall()
+    preview = audit.order_preview(spark, folder)
+    assert preview.count() == 5 and len(preview.columns) == 39

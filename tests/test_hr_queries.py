@@ -13,6 +13,7 @@ from tabulae.plans import hr_sorting as srt
 from .conftest import assert_same_rows, data_folder, duck, rows_of
 
 CASES = [
+    (sel.all_employees, sel.ALL_EMPLOYEES_SQL),
     (sel.employee_names_and_pay, sel.EMPLOYEE_NAMES_AND_PAY_SQL),
     (sel.employees_salary_above, sel.EMPLOYEES_SALARY_ABOVE_SQL),
     (sel.employees_in_department, sel.EMPLOYEES_IN_DEPARTMENT_SQL),
@@ -75,3 +76,8 @@ def test_matches_sql(spark, dataset, query, sql):
     result = query(spark, folder)
     expected = duck(folder).execute(sql).fetchall()
     assert_same_rows(rows_of(result), expected)
+
+
+def test_preview_has_five_distinct_rows(spark):
+    rows = rows_of(srt.employee_preview(spark, data_folder("odd")))
+    assert len(rows) == 5 and len({r[0] for r in rows}) == 5
