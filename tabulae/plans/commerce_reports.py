@@ -12,6 +12,9 @@ tenth of all rows therefore sends one partial row per task.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -254,6 +257,22 @@ SELECT DISTINCT index, order_id, rule FROM (
 """
 
 
+def range_buckets(df: DataFrame, column: str, buckets: int) -> DataFrame:
+    """``df`` with ``_bucket``: the number of the contiguous range of ``column``
+    a row falls in, ranges cut at approximate quantiles so that each holds
+    about the same number of rows.
+
+    The cut values (at most ``buckets - 1`` numbers) are computed by one
+    aggregate and looked up per row by binary search on the JVM.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(column, probs, 10_000)).first()[0] or []
+    splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_bucket_key", outputCol="_bucket", handleInvalid="keep")
+    keyed = df.withColumn("_bucket_key", F.col(column).cast("double"))
+    return bucketizer.transform(keyed).drop("_bucket_key").withColumn("_bucket", F.col("_bucket").cast("int"))
+
+
 def late_arriving_rows(
     spark: SparkSession, folder: str, tolerance_seconds: int = 86_400, buckets: int | None = None
 ) -> DataFrame:
@@ -261,17 +280,15 @@ def late_arriving_rows(
     latest purchase time seen earlier in file order (ascending ``index``).
 
     The running maximum avoids a single-partition window: ``index`` is cut into
-    contiguous ranges at approximate quantiles (so every range holds about the
-    same number of rows), each range's maximum is taken, a prefix maximum over
-    those few range rows gives what each range has seen before it, and a
-    window within each range supplies the rest.
+    contiguous ranges holding about the same number of rows, each range's
+    maximum is taken, a prefix maximum over those few range rows gives what
+    each range has seen before it, and a window within each range supplies
+    the rest.
     """
     ts = "order_purchase_timestamp"
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = _orders(spark, folder).select("index", "order_id", ts).distinct()
-    cuts = rows.agg(F.percentile_approx("index", [i / n for i in range(1, n)], 10_000)).scalar()
-    bucket = F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("index")))
-    ranged = rows.withColumn("_cuts", cuts).withColumn("_bucket", bucket).drop("_cuts")
+    ranged = range_buckets(rows, "index", n)
     bucket_max = ranged.groupBy("_bucket").agg(F.max(ts).alias("_bucket_max"))
     # At most n rows: a prefix maximum over the buckets before each one.
     before = bucket_max.select(

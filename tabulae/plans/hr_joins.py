@@ -2,10 +2,11 @@
 
 Plan shape: the dimension tables (departments, jobs, locations, countries,
 regions) are joined among themselves first, which is cheap because they are
-small, and the employees table then meets the result in one join.  No join is
-forced to broadcast: Spark broadcasts a side when its size estimate is below
-``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution re-checks the
-real size at run time, falling back to a shuffle join otherwise.
+small, and the employees table then meets the result in one join.  A stored
+dimension is broadcast by Spark when its file size is under
+``spark.sql.autoBroadcastJoinThreshold``; a derived lookup (a chain of
+dimension joins) is broadcast only after counting that it is small
+(``broadcast_if_small``), and otherwise stays a shuffle join.
 Aggregates over employees run before any join, so only one row per key meets
 the dimensions.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulae.functions.expressions import job_key
-from tabulae.operators.relational import rows_above_average, rows_at_maximum, rows_of_top_group
+from tabulae.operators.relational import broadcast_if_small, rows_above_average, rows_at_maximum, rows_of_top_group
 from tabulae.sources.tables import read_table
 
 NAMES = ["employee_id", "first_name", "last_name"]
@@ -117,7 +118,7 @@ def employees_in_cities(
     cities = locations.where(F.col("location_id").isin(list(location_ids))).select("city").distinct()
     chosen = locations.join(cities, "city", "left_semi")
     departments = read_table(spark, folder, "departments").select("department_id", "location_id")
-    department_city = departments.join(chosen, "location_id").select("department_id", "city")
+    department_city = broadcast_if_small(departments.join(chosen, "location_id").select("department_id", "city"))
     employees = read_table(spark, folder, "employees").select(*NAMES, "department_id")
     return employees.join(department_city, "department_id").select("city", *NAMES)
 
@@ -138,7 +139,7 @@ def hr_full_report(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "employees").select(*NAMES, "salary", "job_id", "department_id")
     )
     jobs = read_table(spark, folder, "jobs").select(F.col("job_id").alias("_job_key"), "job_title")
-    places = department_locations(spark, folder, "inner")
+    places = broadcast_if_small(department_locations(spark, folder, "inner"))
     return (
         employees.join(jobs, "_job_key")
         .join(places, "department_id")
