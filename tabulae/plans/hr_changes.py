@@ -33,6 +33,88 @@ EMPLOYEE_VALUE_COLUMNS = [
 ]
 
 
+def insert_lesson_employee(employees: DataFrame) -> DataFrame:
+    """INSERT of the lessons' new employee (key and manager omitted, so NULL)."""
+    return insert_rows(employees, [LESSON_NEW_EMPLOYEE])
+
+
+def raise_salary(employees: DataFrame, employee_id: int = 100, factor: float = 1.10) -> DataFrame:
+    """UPDATE: the employee's new salary derived from the old one, unrounded."""
+    return update_where(employees, F.col("employee_id") == employee_id, {"salary": F.col("salary") * F.lit(factor)})
+
+
+def move_high_earners(
+    employees: DataFrame, source: int = 30, target: int = 50, threshold: float = 8000.0
+) -> DataFrame:
+    """UPDATE: earners above ``threshold`` in department ``source`` move to
+    ``target``; the condition reads the column being assigned."""
+    dept = F.col("department_id")
+    return update_where(employees, (dept == source) & (F.col("salary") > threshold), {"department_id": F.lit(target)})
+
+
+def delete_employee(employees: DataFrame, employee_id: int = 99) -> DataFrame:
+    """DELETE by key; a key that matches nobody changes nothing."""
+    return delete_where(employees, F.col("employee_id") == employee_id)
+
+
+def delete_department(employees: DataFrame, department_id: int = 100) -> DataFrame:
+    """DELETE by a condition; rows whose department is unknown stay."""
+    return delete_where(employees, F.col("department_id") == department_id)
+
+
+def _store(spark: SparkSession, folder: str, change) -> DataFrame:
+    return save_as_view(change(read_table(spark, folder, "employees")), "employees_versions", "employees")
+
+
+def employee_insert(spark: SparkSession, folder: str) -> DataFrame:
+    """The employees table after the lessons' INSERT alone, stored."""
+    return _store(spark, folder, insert_lesson_employee)
+
+
+EMPLOYEE_INSERT_SQL = """
+SELECT * FROM employees
+UNION ALL SELECT NULL, 'Lia', 'Morvan', 'lia.morvan@corp.example', '555-010-2030', DATE '2024-01-15', '5',
+                 7500.0, NULL, 30
+"""
+
+
+def employee_salary_raise(spark: SparkSession, folder: str) -> DataFrame:
+    """The employees table after raising employee 100's salary by 10%, stored."""
+    return _store(spark, folder, raise_salary)
+
+
+EMPLOYEE_SALARY_RAISE_SQL = """
+SELECT * REPLACE (CASE WHEN employee_id = 100 THEN salary * 1.10 ELSE salary END AS salary) FROM employees
+"""
+
+
+def employee_department_move(spark: SparkSession, folder: str) -> DataFrame:
+    """The employees table after moving department 30's earners above 8000 to 50, stored."""
+    return _store(spark, folder, move_high_earners)
+
+
+EMPLOYEE_DEPARTMENT_MOVE_SQL = """
+SELECT * REPLACE (CASE WHEN department_id = 30 AND salary > 8000 THEN 50 ELSE department_id END AS department_id)
+FROM employees
+"""
+
+
+def employee_delete_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The employees table after deleting employee 99 (nobody), stored."""
+    return _store(spark, folder, delete_employee)
+
+
+EMPLOYEE_DELETE_BY_ID_SQL = "SELECT * FROM employees WHERE NOT coalesce(employee_id = 99, false)"
+
+
+def employee_delete_department(spark: SparkSession, folder: str) -> DataFrame:
+    """The employees table after deleting department 100, stored."""
+    return _store(spark, folder, delete_department)
+
+
+EMPLOYEE_DELETE_DEPARTMENT_SQL = "SELECT * FROM employees WHERE NOT coalesce(department_id = 100, false)"
+
+
 def lesson_changes(employees: DataFrame) -> DataFrame:
     """The lessons' statements in order, as one lazy plan:
 
@@ -42,12 +124,10 @@ def lesson_changes(employees: DataFrame) -> DataFrame:
     4. delete employee 99 (which matches nobody);
     5. delete department 100 (rows with an unknown department stay).
     """
-    salary, dept = F.col("salary"), F.col("department_id")
-    step1 = insert_rows(employees, [LESSON_NEW_EMPLOYEE])
-    step2 = update_where(step1, F.col("employee_id") == 100, {"salary": salary * F.lit(1.10)})
-    step3 = update_where(step2, (dept == 30) & (salary > 8000), {"department_id": F.lit(50)})
-    step4 = delete_where(step3, F.col("employee_id") == 99)
-    return delete_where(step4, dept == 100)
+    changed = employees
+    for step in (insert_lesson_employee, raise_salary, move_high_earners, delete_employee, delete_department):
+        changed = step(changed)
+    return changed
 
 
 def employee_lesson_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,8 +18,13 @@ from .conftest import assert_same_rows, data_folder, duck, rows_of
         (ch.employee_lesson_changes, ch.EMPLOYEE_LESSON_CHANGES_SQL),
         (ch.employee_change_merge, ch.EMPLOYEE_CHANGE_MERGE_SQL),
         (ch.employee_table_truncate, ch.EMPLOYEE_TABLE_TRUNCATE_SQL),
+        (ch.employee_insert, ch.EMPLOYEE_INSERT_SQL),
+        (ch.employee_salary_raise, ch.EMPLOYEE_SALARY_RAISE_SQL),
+        (ch.employee_department_move, ch.EMPLOYEE_DEPARTMENT_MOVE_SQL),
+        (ch.employee_delete_by_id, ch.EMPLOYEE_DELETE_BY_ID_SQL),
+        (ch.employee_delete_department, ch.EMPLOYEE_DELETE_DEPARTMENT_SQL),
     ],
-    ids=["lesson_changes", "change_merge", "truncate"],
+    ids=["lesson_changes", "change_merge", "truncate", "insert", "raise", "move", "delete_id", "delete_dept"],
 )
 def test_matches_sql(spark, dataset, query, sql):
     folder = data_folder(dataset)
