@@ -1,5 +1,5 @@
-"""Changes to the stored employees table: the lessons' insert, updates and
-deletes, a change-feed merge, and emptying the table on request.
+"""Changes to the stored employees table: a scripted insert, two updates and
+two deletes, a change-feed merge, and emptying the table on request.
 
 The input tables are never written to.  Each job writes the new contents to
 a new location under the shared storage root, points the view ``employees``
@@ -15,9 +15,9 @@ from tabulae.operators.changes import apply_latest, delete_all, delete_where, in
 from tabulae.sources.storage import new_location, save_as_view, write_table
 from tabulae.sources.tables import read_table
 
-# The row the lessons insert.  employee_id and manager_id are omitted, and the
-# hire date is given as text, as in the lesson's INSERT statement.
-LESSON_NEW_EMPLOYEE = {
+# The row the change script inserts.  employee_id and manager_id are omitted,
+# and the hire date is given as text, as in the script's INSERT statement.
+NEW_EMPLOYEE = {
     "first_name": "Lia",
     "last_name": "Morvan",
     "email": "lia.morvan@corp.example",
@@ -33,9 +33,9 @@ EMPLOYEE_VALUE_COLUMNS = [
 ]
 
 
-def insert_lesson_employee(employees: DataFrame) -> DataFrame:
-    """INSERT of the lessons' new employee (key and manager omitted, so NULL)."""
-    return insert_rows(employees, [LESSON_NEW_EMPLOYEE])
+def insert_new_employee(employees: DataFrame) -> DataFrame:
+    """INSERT of the scripted new employee (key and manager omitted, so NULL)."""
+    return insert_rows(employees, [NEW_EMPLOYEE])
 
 
 def raise_salary(employees: DataFrame, employee_id: int = 100, factor: float = 1.10) -> DataFrame:
@@ -67,8 +67,8 @@ def _store(spark: SparkSession, folder: str, change) -> DataFrame:
 
 
 def employee_insert(spark: SparkSession, folder: str) -> DataFrame:
-    """The employees table after the lessons' INSERT alone, stored."""
-    return _store(spark, folder, insert_lesson_employee)
+    """The employees table after the scripted INSERT alone, stored."""
+    return _store(spark, folder, insert_new_employee)
 
 
 EMPLOYEE_INSERT_SQL = """
@@ -115,8 +115,8 @@ def employee_delete_department(spark: SparkSession, folder: str) -> DataFrame:
 EMPLOYEE_DELETE_DEPARTMENT_SQL = "SELECT * FROM employees WHERE NOT coalesce(department_id = 100, false)"
 
 
-def lesson_changes(employees: DataFrame) -> DataFrame:
-    """The lessons' statements in order, as one lazy plan:
+def scripted_changes(employees: DataFrame) -> DataFrame:
+    """The change script's statements in order, as one lazy plan:
 
     1. insert the new employee;
     2. raise employee 100's salary by 10% (unrounded);
@@ -125,14 +125,14 @@ def lesson_changes(employees: DataFrame) -> DataFrame:
     5. delete department 100 (rows with an unknown department stay).
     """
     changed = employees
-    for step in (insert_lesson_employee, raise_salary, move_high_earners, delete_employee, delete_department):
+    for step in (insert_new_employee, raise_salary, move_high_earners, delete_employee, delete_department):
         changed = step(changed)
     return changed
 
 
 def employee_lesson_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the lessons' changes to employees and store the new contents."""
-    return save_as_view(lesson_changes(read_table(spark, folder, "employees")), "employees_versions", "employees")
+    """Apply the change script to employees and store the new contents."""
+    return save_as_view(scripted_changes(read_table(spark, folder, "employees")), "employees_versions", "employees")
 
 
 EMPLOYEE_LESSON_CHANGES_SQL = """

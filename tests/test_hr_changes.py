@@ -32,7 +32,7 @@ def test_matches_sql(spark, dataset, query, sql):
     assert_same_rows(rows_of(query(spark, folder)), expected)
 
 
-def test_lesson_changes_keep_types_and_view(spark):
+def test_scripted_changes_keep_types_and_view(spark):
     folder = data_folder("sf0.01")
     original = spark.read.parquet(f"{folder}/employees.parquet")
     stored = ch.employee_lesson_changes(spark, folder)
