@@ -7,7 +7,7 @@ employee, and 'loop' when it reaches an employee already on it.
 
 Every round is one join of the still-open chains against the current state
 keyed by employee id, so the number of rounds grows with the logarithm of the
-longest chain, not with its length.  The state is checkpointed to the shared
+longest chain, not with its length.  The state is stored as Parquet in the shared
 checkpoint folder after every round, so lineage stays short and a lost
 executor only costs the current round.  A manager with a very large team is a
 hot join key; adaptive execution splits such skewed partitions.
@@ -18,12 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulae.sources.storage import storage_root
+from tabulae.sources.storage import new_location, write_table
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store an intermediate state as Parquet under the shared storage root
+    and continue from the files: one write, a short lineage, and nothing to
+    recompute if an executor is lost later."""
+    return write_table(df, new_location(df.sparkSession, "hierarchy_rounds"))
 
 
 def management_chains(employees: DataFrame, id_col: str = "employee_id", manager_col: str = "manager_id") -> DataFrame:
@@ -77,15 +79,112 @@ def management_chains(employees: DataFrame, id_col: str = "employee_id", manager
     )
 
 
-def subordinate_counts(employees: DataFrame, id_col: str = "employee_id", manager_col: str = "manager_id") -> DataFrame:
+def _doubling(pointers: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+    """Ancestor tables ``[A_0, A_1, ...]`` of (id, a, d) by doubling: ``a`` is
+    the ancestor 2^k steps up (NULL past the root) and ``d`` the number of
+    steps actually taken, min(2^k, distance to the root).
+
+    Doubling stops when a level is entirely NULL, or when the number of
+    non-NULL ancestors stops shrinking: chains that end reach a NULL ancestor
+    at every depth up to their length, so once no chain ends between two
+    levels, the chains still open never end; they run into loops.  Their ids
+    are returned as the second element (None when every chain ends).
+    """
+    level = _checkpoint(
+        pointers.select("id", "a", F.when(F.col("a").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("d"))
+    )
+    tables = [level]
+    open_count = level.where(F.col("a").isNotNull()).count()
+    while open_count > 0:
+        up = level.select(F.col("id").alias("_t"), F.col("a").alias("_ta"), F.col("d").alias("_td"))
+        level = _checkpoint(
+            level.join(up, F.col("a") == F.col("_t"), "left").select(
+                "id", F.col("_ta").alias("a"), (F.col("d") + F.coalesce(F.col("_td"), F.lit(0))).alias("d")
+            )
+        )
+        tables.append(level)
+        still_open = level.where(F.col("a").isNotNull()).count()
+        if still_open == open_count:
+            return tables, level.where(F.col("a").isNotNull()).select("id")
+        open_count = still_open
+    return tables, None
+
+
+def _forest_descendants(forest: DataFrame, tables: list[DataFrame]) -> DataFrame:
+    """(id, desc): the summed weights ``w`` of every node's proper descendants
+    in a forest (id, parent, w).
+
+    Each node adds its weight to every node on the path from its parent to
+    the root.
+    Paths are cut into power-of-two segments ("tags"): a node whose path has
+    r nodes emits a tag of length 2^k for every bit k of r, from the longest,
+    and tags are halved level by level until they cover single nodes.  Tags
+    are summed per start node at every level, so no level holds more rows
+    than there are nodes, and the rounds grow with log2 of the deepest path.
+    """
+    dist = tables[-1].select("id", F.col("d").alias("dist"))
+    starts = (
+        forest.where(F.col("parent").isNotNull())
+        .groupBy(F.col("parent").alias("s"))
+        .agg(F.sum("w").alias("cnt"))
+    )
+    tags = starts.limit(0)
+    top = len(tables) - 1
+    for k in range(top, -1, -1):
+        with_len = starts.join(dist.select(F.col("id").alias("s"), (F.col("dist") + 1).alias("_r")), "s")
+        has_bit = F.shiftright(F.col("_r"), k).bitwiseAND(F.lit(1)) == 1
+        tags = tags.unionByName(with_len.where(has_bit).select("s", "cnt"))
+        jump = tables[k].select(F.col("id").alias("s"), F.col("a").alias("_up"))
+        moved = with_len.where(has_bit).join(jump, "s").where(F.col("_up").isNotNull()).select(
+            F.col("_up").alias("s"), "cnt"
+        )
+        starts = _checkpoint(
+            with_len.where(~has_bit).select("s", "cnt").unionByName(moved).groupBy("s").agg(F.sum("cnt").alias("cnt"))
+        )
+        if k > 0:
+            half = tables[k - 1].select(F.col("id").alias("s"), F.col("a").alias("_up"))
+            upper = tags.join(half, "s").where(F.col("_up").isNotNull()).select(F.col("_up").alias("s"), "cnt")
+            tags = _checkpoint(tags.unionByName(upper).groupBy("s").agg(F.sum("cnt").alias("cnt")))
+    totals = tags.groupBy("s").agg(F.sum("cnt").alias("desc"))
+    return forest.select("id").join(totals.withColumnRenamed("s", "id"), "id", "left").select(
+        "id", F.coalesce(F.col("desc"), F.lit(0)).cast("long").alias("desc")
+    )
+
+
+def _cycle_members(loop_nodes: DataFrame, count: int) -> DataFrame:
+    """Ids on manager loops, from the nodes whose chains end in a loop.
+
+    Jumping at least as far as the longest tail lands every chain on its
+    loop, and every loop member is reached, so the landing points are exactly
+    the loop members.
+    """
+    state = _checkpoint(loop_nodes.select("id", F.col("parent").alias("ptr")))
+    reach = 1
+    while reach < count:
+        up = state.select(F.col("id").alias("_t"), F.col("ptr").alias("_tp"))
+        state = _checkpoint(state.join(up, F.col("ptr") == F.col("_t")).select("id", F.col("_tp").alias("ptr")))
+        reach *= 2
+    return state.select(F.col("ptr").alias("id")).distinct()
+
+
+# Rounds of level-by-level counting before the remaining, deeper part of a
+# hierarchy is handed to the logarithmic method.
+PEEL_ROUNDS = 32
+
+
+def subordinate_counts(
+    employees: DataFrame, id_col: str = "employee_id", manager_col: str = "manager_id", peel_rounds: int = PEEL_ROUNDS
+) -> DataFrame:
     """(employee_id, subordinates): how many other employees' chains pass
     through each employee, 0 for those nobody reports to.
 
-    Counts flow upwards from the leaves: each round, employees whose direct
-    reports are all counted pass (their count + 1) to their manager, so the
-    number of rounds is the height of the hierarchy.  Employees left over sit
-    on manager loops; every member of a loop is passed through by the other
-    members and by everyone whose chain runs into the loop.
+    Counts first flow upwards level by level: each round, employees whose
+    direct reports are all counted pass (their count + 1) to their manager.
+    Real organisations are a few levels deep, so this usually finishes in a
+    handful of rounds.  What is left after ``peel_rounds`` rounds is either a
+    set of manager loops or the upper part of a very deep hierarchy; that
+    part is finished with the logarithmic method (``_remaining_counts``), so
+    no hierarchy needs more than ``peel_rounds`` plus O(log depth) rounds.
     """
     nodes = employees.select(F.col(id_col).alias("id"), F.col(manager_col).alias("manager"))
     known = employees.select(F.col(id_col).alias("manager"), F.lit(True).alias("_known"))
@@ -95,24 +194,28 @@ def subordinate_counts(employees: DataFrame, id_col: str = "employee_id", manage
     reports = with_parent.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("id")).agg(
         F.count(F.lit(1)).alias("reports")
     )
-    state = with_parent.join(reports, "id", "left").select(
-        "id",
-        "parent",
-        F.coalesce(F.col("reports"), F.lit(0)).cast("long").alias("waiting"),
-        F.lit(0).cast("long").alias("acc"),
-        F.lit(False).alias("done"),
+    state = _checkpoint(
+        with_parent.join(reports, "id", "left").select(
+            "id",
+            "parent",
+            F.coalesce(F.col("reports"), F.lit(0)).cast("long").alias("waiting"),
+            F.lit(0).cast("long").alias("acc"),
+            F.lit(False).alias("done"),
+        )
     )
-    state = _checkpoint(state)
-    while True:
-        ready = F.col("waiting") == 0
+    ready = F.col("waiting") == 0
+    stalled = False
+    for round_no in range(peel_rounds + 1):
+        if state.where(~F.col("done") & ready).limit(1).count() == 0:
+            stalled = True
+            break
+        if round_no == peel_rounds:
+            break
         flows = (
             state.where(~F.col("done") & ready & F.col("parent").isNotNull())
             .groupBy(F.col("parent").alias("id"))
             .agg(F.sum(F.col("acc") + 1).alias("_add"), F.count(F.lit(1)).alias("_finished"))
         )
-        newly_done = state.where(~F.col("done") & ready).count()
-        if newly_done == 0:
-            break
         state = _checkpoint(
             state.join(flows, "id", "left").select(
                 "id",
@@ -123,16 +226,63 @@ def subordinate_counts(employees: DataFrame, id_col: str = "employee_id", manage
             )
         )
     finished = state.where(F.col("done")).select(F.col("id").alias(id_col), F.col("acc").alias("subordinates"))
-    looped = _loop_counts(state.where(~F.col("done")).select("id", "parent", "acc"))
-    return finished.unionByName(looped.select(F.col("id").alias(id_col), "subordinates"))
+    rest = state.where(~F.col("done")).select("id", "parent", "acc")
+    # Stalled: every employee left waits on another one left, so all of them
+    # sit on manager loops and ``acc`` counts everyone hanging under them.
+    counted = _loop_counts(rest) if stalled else _remaining_counts(rest)
+    return finished.unionByName(counted.select(F.col("id").alias(id_col), "subordinates"))
+
+
+def _remaining_counts(rest: DataFrame) -> DataFrame:
+    """Subordinates of the employees level-by-level counting did not finish.
+
+    ``rest`` is (id, parent, acc): managers of unfinished employees are
+    unfinished too, and ``acc`` already counts everyone below them who is
+    finished.  Chains that never end (manager loops) are found while the
+    ancestor tables are built; loop members get their own links cut, which
+    leaves a forest.  In it every employee adds (acc + 1) to each ancestor.
+    """
+    rest = _checkpoint(rest)
+    pointers = rest.select("id", F.col("parent").alias("a"))
+    tables, looping = _doubling(pointers)
+    if looping is None:
+        on_loop = rest.select("id", F.lit(True).alias("_on_loop")).limit(0)
+        merged = tables
+    else:
+        loop_nodes = _checkpoint(pointers.join(looping, "id", "left_semi"))
+        members_of_loops = _cycle_members(loop_nodes.select("id", F.col("a").alias("parent")), loop_nodes.count())
+        on_loop = _checkpoint(members_of_loops.withColumn("_on_loop", F.lit(True)))
+        cut = loop_nodes.join(on_loop, "id", "left").select(
+            "id", F.when(F.col("_on_loop").isNull(), F.col("a")).alias("a")
+        )
+        loop_tables, _ = _doubling(cut)
+        merged = []
+        for k in range(max(len(tables), len(loop_tables))):
+            outside = tables[min(k, len(tables) - 1)].join(looping, "id", "left_anti")
+            if k >= len(tables):
+                outside = outside.select("id", F.lit(None).cast("bigint").alias("a"), "d")
+            inside = loop_tables[min(k, len(loop_tables) - 1)]
+            if k >= len(loop_tables):
+                inside = inside.select("id", F.lit(None).cast("bigint").alias("a"), "d")
+            merged.append(_checkpoint(outside.unionByName(inside)))
+    forest = merged[0].select("id", F.col("a").alias("parent")).join(
+        rest.select("id", (F.col("acc") + 1).alias("w")), "id"
+    )
+    below = _checkpoint(_forest_descendants(forest, merged).join(rest.select("id", "acc"), "id"))
+    plain = below.join(on_loop, "id", "left_anti").select("id", (F.col("acc") + F.col("desc")).alias("subordinates"))
+    members = rest.join(on_loop, "id", "left_semi").join(below.select("id", "desc"), "id").select(
+        "id", "parent", (F.col("acc") + F.col("desc")).alias("acc")
+    )
+    return plain.unionByName(_loop_counts(members))
 
 
 def _loop_counts(members: DataFrame) -> DataFrame:
-    """Subordinates of employees on manager loops.
+    """Subordinates of employees on manager loops, from (id, parent, acc)
+    where ``acc`` counts the people hanging under that member.
 
     Each loop is labelled by its smallest id with pointer jumping (minimum of
     the labels seen so far); a member is then passed through by the other
-    members and by every chain flowing into the loop.
+    members and by everyone hanging under any member.
     """
     state = _checkpoint(
         members.select("id", F.col("parent").alias("ptr"), F.least("id", "parent").alias("label"), "acc")
