@@ -7,7 +7,7 @@ employee, and 'loop' when it reaches an employee already on it.
 
 Every round is one join of the still-open chains against the current state
 keyed by employee id, so the number of rounds grows with the logarithm of the
-longest chain, not with its length.  The state is stored as Parquet in the shared
+longest chain, not with its length.  The state is checkpointed to the shared
 checkpoint folder after every round, so lineage stays short and a lost
 executor only costs the current round.  A manager with a very large team is a
 hot join key; adaptive execution splits such skewed partitions.
@@ -18,14 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulae.sources.storage import new_location, write_table
+from tabulae.sources.storage import storage_root
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    """Store an intermediate state as Parquet under the shared storage root
-    and continue from the files: one write, a short lineage, and nothing to
-    recompute if an executor is lost later."""
-    return write_table(df, new_location(df.sparkSession, "hierarchy_rounds"))
+    """Checkpoint an intermediate state into the shared checkpoint folder and
+    continue from it: a short lineage, and nothing to recompute if an
+    executor is lost later."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def management_chains(employees: DataFrame, id_col: str = "employee_id", manager_col: str = "manager_id") -> DataFrame:
