@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tabulae.operators.quality import metric_rows
 from tabulae.sources.exports import CSV_OPTIONS
 from tabulae.sources.schemas import (
     AUDITED_AMOUNT_COLUMNS,
@@ -62,31 +63,40 @@ def start_order_audit(
     distinct counts add one for the first sighting of an order-item key or of
     a row, remembered in the checkpointed de-duplication state; ``copy_key``
     names a column whose equal values are promised to mark exact copies, so
-    that state holds one value per row instead of the whole row.
+    that state holds one value per row instead of the whole row.  All three
+    feed one global sum of wide rows, so no input row is multiplied.
     """
-    per_row = [F.struct(F.lit("total_rows").alias("metric"), F.lit(1).cast("long").alias("value"))]
-    per_row += [
-        F.struct(F.lit(f"null_{c}").alias("metric"), F.col(c).isNull().cast("long").alias("value"))
-        for c in AUDIT_NULL_COLUMNS
-    ]
-    per_row.append(
-        F.struct(F.lit("negative_price_rows").alias("metric"), F.coalesce(F.col("price") < 0, F.lit(False)).cast("long").alias("value"))
+    zero = F.lit(0).cast("long")
+
+    def wide(**values):
+        return [values.get(m, zero).cast("long").alias(m) for m in AUDIT_METRICS]
+
+    per_row = orders.select(
+        *wide(
+            total_rows=F.lit(1),
+            negative_price_rows=F.coalesce(F.col("price") < 0, F.lit(False)).cast("long"),
+            **{f"null_{c}": F.col(c).isNull().cast("long") for c in AUDIT_NULL_COLUMNS},
+        )
     )
-    contributions = orders.select(F.explode(F.array(*per_row)).alias("m")).select("m.metric", "m.value")
     new_keys = (
         orders.where(F.col("order_unique_id").isNotNull())
         .dropDuplicates(["order_unique_id"])
-        .select(F.lit("distinct_order_unique_id").alias("metric"), F.lit(1).cast("long").alias("value"))
+        .select(*wide(distinct_order_unique_id=F.lit(1)))
     )
     first_rows = orders.dropDuplicates([copy_key]) if copy_key else orders.dropDuplicates()
-    new_rows = first_rows.select(F.lit("distinct_rows").alias("metric"), F.lit(1).cast("long").alias("value"))
-    totals = (
-        contributions.unionByName(new_keys)
-        .unionByName(new_rows)
-        .groupBy("metric")
-        .agg(F.sum("value").alias("value"))
-    )
-    return _start(totals, checkpoint, append_batches(sink), trigger, "update")
+    new_rows = first_rows.select(*wide(distinct_rows=F.lit(1)))
+    totals = per_row.unionByName(new_keys).unionByName(new_rows).agg(*[F.sum(m).alias(m) for m in AUDIT_METRICS])
+    return _start(totals, checkpoint, _append_metrics(sink), trigger, "update")
+
+
+def _append_metrics(path: str):
+    """``foreachBatch`` function writing the one-row totals as (metric, value) rows."""
+    write = append_batches(path)
+
+    def unpivot(batch: DataFrame, batch_id: int) -> None:
+        write(metric_rows(batch, AUDIT_METRICS), batch_id)
+
+    return unpivot
 
 
 def order_audit_result(spark: SparkSession, sink: str) -> DataFrame:
