@@ -85,7 +85,7 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 CATEGORICAL_FEATURES = ["customer_state", "seller_state", "payment_type"]
 NUMERIC_FEATURES = [
-    "purchase_hour", "purchase_weekday", "purchase_month", "promised_days", "items", "sellers",
+    "purchase_hour", "purchase_weekday", "purchase_month", "promised_days", "items", "several_sellers",
     "order_price", "order_freight", "installments", "same_state",
 ]
 
@@ -101,8 +101,11 @@ def order_features(orders: DataFrame) -> DataFrame:
             F.min(purchase).alias("purchased"),
             F.max("order_estimated_delivery_date").alias("estimated"),
             F.max("order_delivered_customer_date").alias("delivered"),
-            F.count_distinct("order_item_id").alias("items"),
-            F.count_distinct("seller_id").alias("sellers"),
+            # Items are numbered 1..n within an order; several sellers show as
+            # different smallest and largest seller ids.  Neither needs a
+            # distinct aggregate, which would expand every row.
+            F.max("order_item_id").alias("items"),
+            (F.min("seller_id") != F.max("seller_id")).alias("several_sellers"),
             F.sum(F.when(F.col("payment_sequential") == 1, F.col("price"))).alias("order_price"),
             F.sum(F.when(F.col("payment_sequential") == 1, F.col("freight_value"))).alias("order_freight"),
             F.max("payment_installments").alias("installments"),
@@ -117,8 +120,8 @@ def order_features(orders: DataFrame) -> DataFrame:
             F.dayofweek("purchased").cast("double").alias("purchase_weekday"),
             F.month("purchased").cast("double").alias("purchase_month"),
             days_between(F.col("estimated"), F.col("purchased")).alias("promised_days"),
-            F.col("items").cast("double").alias("items"),
-            F.col("sellers").cast("double").alias("sellers"),
+            F.coalesce(F.col("items").cast("double"), F.lit(0.0)).alias("items"),
+            F.coalesce(F.col("several_sellers").cast("double"), F.lit(0.0)).alias("several_sellers"),
             F.coalesce("order_price", F.lit(0.0)).alias("order_price"),
             F.coalesce("order_freight", F.lit(0.0)).alias("order_freight"),
             F.coalesce(F.col("installments").cast("double"), F.lit(0.0)).alias("installments"),
