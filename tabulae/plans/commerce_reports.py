@@ -298,7 +298,9 @@ def late_arriving_rows(
         .alias("_before"),
     )
     within = Window.partitionBy("_bucket").orderBy("index").rowsBetween(Window.unboundedPreceding, -1)
-    seen = ranged.withColumn("_within", F.max(ts).over(within)).join(F.broadcast(before), "_bucket")
+    # A left join keeps Spark from pushing a join-key filter into one branch
+    # only, so both branches share the de-duplicated rows.
+    seen = ranged.withColumn("_within", F.max(ts).over(within)).join(F.broadcast(before), "_bucket", "left")
     seen_max = F.greatest(F.col("_within"), F.col("_before"))
     return (
         seen.where(F.timestamp_diff("MICROSECOND", F.col(ts), seen_max) > tolerance_seconds * 1_000_000)
