@@ -99,22 +99,30 @@ def employee_change_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
     lower-cased), insert_existing (inserts naming an existing employee) and
     change_missing (updates or deletes naming no employee).  0 when empty.
 
-    Events are reduced to one row per (employee, operation) with its count
-    before they meet the employee ids, so the join sees each key once.
+    The feed is read once.  Events are reduced to one row per (employee,
+    operation) with its counts before they meet the employee ids, so the join
+    sees each key once.
     """
     changes = read_table(spark, folder, "employee_changes")
     op = F.lower(F.trim(F.col("op")))
     kind = F.when(op.isin("insert", "update", "delete"), op).otherwise(F.lit("unknown"))
-    distinct_events = changes.select("change_id", "employee_id", kind.alias("kind")).dropDuplicates(["change_id"])
-    per_key = distinct_events.groupBy("employee_id", "kind").agg(F.count(F.lit(1)).alias("_n"))
+    # Rows with the same change_id are copies of one event, so one group per
+    # change_id gives the event and how often it was delivered.
+    events = changes.groupBy("change_id").agg(
+        F.first("employee_id").alias("employee_id"), F.first(kind).alias("kind"), F.count(F.lit(1)).alias("_copies")
+    )
+    per_key = events.groupBy("employee_id", "kind").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_copies").alias("_rows")
+    )
     ids = read_table(spark, folder, "employees").select("employee_id", F.lit(True).alias("_exists"))
     flagged = per_key.join(ids, "employee_id", "left")
     exists = F.coalesce(F.col("_exists"), F.lit(False))
 
-    def total(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long")
+    def total(cond, column="_n"):
+        return F.coalesce(F.sum(F.when(cond, F.col(column))), F.lit(0)).cast("long")
 
-    kinds = flagged.agg(
+    counts = flagged.agg(
+        total(F.lit(True), "_rows").alias("events"),
         total(F.lit(True)).alias("distinct_events"),
         total(F.col("kind") == "insert").alias("inserts"),
         total(F.col("kind") == "update").alias("updates"),
@@ -123,9 +131,10 @@ def employee_change_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
         total((F.col("kind") == "insert") & exists).alias("insert_existing"),
         total(F.col("kind").isin("update", "delete") & ~exists).alias("change_missing"),
     )
-    events = changes.agg(F.count(F.lit(1)).alias("events"))
-    names = ["distinct_events", "inserts", "updates", "deletes", "unknown_ops", "insert_existing", "change_missing"]
-    return metric_rows(events, ["events"]).unionByName(metric_rows(kinds, names))
+    names = [
+        "events", "distinct_events", "inserts", "updates", "deletes", "unknown_ops", "insert_existing", "change_missing",
+    ]
+    return metric_rows(counts, names)
 
 
 EMPLOYEE_CHANGE_FEED_AUDIT_SQL = """
