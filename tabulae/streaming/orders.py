@@ -7,6 +7,13 @@ stopped and restarted at any micro-batch without counting a row twice or
 losing one.  ``start_*`` functions start a query; ``*_result`` functions read
 what the sink holds.  Triggers default to ``availableNow`` (process what has
 arrived, then stop); pass ``{"processingTime": "1 minute"}`` for a service.
+
+De-duplication without a watermark (no row may be dropped for arriving
+late) keeps one key per distinct row in the state store for good.  For large
+streams run with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
+which keeps that state on local disk instead of the executor heap.
 """
 
 from __future__ import annotations
