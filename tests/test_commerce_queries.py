@@ -86,3 +86,10 @@ def test_row_count_and_preview(spark):
     assert rows_of(audit.order_row_count(spark, folder)) == duck(folder).execute(audit.ORDER_ROW_COUNT_SQL).fetchall()
     preview = audit.order_preview(spark, folder)
     assert preview.count() == 5 and len(preview.columns) == 39
+
+
+def test_dedup_clean_is_idempotent_on_its_stored_output(spark):
+    stored = audit.order_dedup_clean(spark, data_folder("odd"))
+    again = stored.distinct()
+    assert again.count() == stored.count()
+    assert stored.schema == spark.read.parquet(f"{data_folder('odd')}/order_lines.parquet").schema
