@@ -17,7 +17,6 @@ gives the same table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,8 +55,10 @@ def _apply_batch(path: str, key: str, buckets: int, columns: list[str]):
         spark = winners.sparkSession
         storage_root(spark)
         winners = winners.withColumn(BUCKET, bucket_of(F.col(key), buckets)).checkpoint(eager=True)
-        touched = winners.select(BUCKET).distinct()
-        current = spark.read.parquet(path).join(touched, BUCKET, "left_semi")
+        # At most ``buckets`` ids: a literal list lets the scan skip every
+        # bucket folder this micro-batch does not touch.
+        touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]
+        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
         untouched = current.join(winners.select(key), key, "left_anti")
         changed = winners.select(
             *[F.col(c) for c in columns],
@@ -102,11 +103,3 @@ def start_change_merge(
         .foreachBatch(_apply_batch(table, key, buckets, columns))
         .start()
     )
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        return False
-    return True
