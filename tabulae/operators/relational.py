@@ -63,13 +63,3 @@ def rows_of_top_group(df: DataFrame, key: str, value: str) -> DataFrame:
         .scalar()
     )
     return df.where(F.col(key) == winner)
-
-
-def count_where(condition: Column) -> Column:
-    """Number of rows for which ``condition`` is true (0 on empty input)."""
-    return F.count_if(condition)
-
-
-def null_count(column: str) -> Column:
-    """Number of rows where ``column`` is NULL, as a sum: NULL on empty input."""
-    return F.sum(F.col(column).isNull().cast("long"))

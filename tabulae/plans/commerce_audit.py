@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.operators.quality import cast_timestamps, dedup_rows, negative_rows, null_counts, quality_report
+from tabulae.operators.quality import cast_timestamps, dedup_rows, key_audit, negative_rows, null_counts, quality_report
 from tabulae.sources.schemas import (
     AUDITED_AMOUNT_COLUMNS,
     AUDITED_ID_COLUMNS,
@@ -80,10 +80,7 @@ def order_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
     The gap mixes exact repeats, the payment rows of one item and NULL keys.
     """
-    return _orders(spark, folder).agg(
-        F.count(F.lit(1)).alias("total_registros"),
-        F.count_distinct("order_unique_id").alias("registros_unicos"),
-    )
+    return key_audit(_orders(spark, folder), "order_unique_id", "total_registros", "registros_unicos")
 
 
 ORDER_KEY_AUDIT_SQL = """

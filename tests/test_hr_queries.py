@@ -81,3 +81,17 @@ def test_matches_sql(spark, dataset, query, sql):
 def test_preview_has_five_distinct_rows(spark):
     rows = rows_of(srt.employee_preview(spark, data_folder("odd")))
     assert len(rows) == 5 and len({r[0] for r in rows}) == 5
+
+
+def test_registered_views_answer_sql(spark):
+    from tabulae.sources.tables import register_tables
+
+    folder = data_folder("odd")
+    register_tables(spark, folder, ["employees", "departments"])
+    got = rows_of(spark.sql(
+        "SELECT d.department_name, count(*) FROM employees e JOIN departments d USING (department_id) GROUP BY 1"
+    ))
+    expected = duck(folder).execute(
+        "SELECT d.department_name, count(*) FROM employees e JOIN departments d USING (department_id) GROUP BY 1"
+    ).fetchall()
+    assert_same_rows(got, expected)
