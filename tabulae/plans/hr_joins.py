@@ -298,3 +298,44 @@ EMPLOYEES_WITH_TOP_SALARY_SQL = """
 SELECT employee_id, first_name, last_name, salary FROM employees
 WHERE salary = (SELECT max(salary) FROM employees)
 """
+
+
+def payroll_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Headcount, payroll and mean salary per region, over employees whose
+    department, location, country and region all resolve.
+
+    Employees are first summed per department (map-side), so only one row
+    per department meets the dimension chain, and the per-region totals are
+    sums of those few rows.
+    """
+    per_department = (
+        read_table(spark, folder, "employees")
+        .where(F.col("department_id").isNotNull())
+        .groupBy("department_id")
+        .agg(
+            F.count(F.lit(1)).alias("_headcount"),
+            F.sum("salary").alias("_payroll"),
+            F.count("salary").alias("_paid"),
+        )
+    )
+    places = broadcast_if_small(department_locations(spark, folder, "inner").select("department_id", "region_name"))
+    return (
+        per_department.join(places, "department_id")
+        .groupBy("region_name")
+        .agg(
+            F.sum("_headcount").alias("headcount"),
+            F.sum("_payroll").alias("payroll"),
+            (F.sum("_payroll") / F.sum("_paid")).alias("avg_salary"),
+        )
+    )
+
+
+PAYROLL_BY_REGION_SQL = """
+SELECT r.region_name, count(*) AS headcount, sum(e.salary) AS payroll, avg(e.salary) AS avg_salary
+FROM employees e
+JOIN departments d ON e.department_id = d.department_id
+JOIN locations l ON d.location_id = l.location_id
+JOIN countries c ON l.country_id = c.country_id
+JOIN regions r ON c.region_id = r.region_id
+GROUP BY r.region_name
+"""

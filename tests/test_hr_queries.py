@@ -66,6 +66,7 @@ CASES = [
     (joins.employees_above_average_salary, joins.EMPLOYEES_ABOVE_AVERAGE_SALARY_SQL),
     (joins.employees_of_top_payroll_department, joins.EMPLOYEES_OF_TOP_PAYROLL_DEPARTMENT_SQL),
     (joins.employees_with_top_salary, joins.EMPLOYEES_WITH_TOP_SALARY_SQL),
+    (joins.payroll_by_region, joins.PAYROLL_BY_REGION_SQL),
 ]
 
 
