@@ -325,7 +325,7 @@ def payroll_by_region(spark: SparkSession, folder: str) -> DataFrame:
         .agg(
             F.sum("_headcount").alias("headcount"),
             F.sum("_payroll").alias("payroll"),
-            (F.sum("_payroll") / F.sum("_paid")).alias("avg_salary"),
+            F.try_divide(F.sum("_payroll"), F.sum("_paid")).alias("avg_salary"),
         )
     )
 
