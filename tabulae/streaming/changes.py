@@ -17,6 +17,7 @@ gives the same table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,7 +51,32 @@ def live_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where(~F.col(DELETED)).drop(DELETED, BUCKET)
 
 
-def _apply_batch(path: str, key: str, buckets: int, columns: list[str]):
+REPORT_SCHEMA = "batch_id bigint, inserted bigint, updated bigint, deleted bigint, unchanged bigint"
+
+
+def _batch_report(current: DataFrame, winners: DataFrame, key: str, columns: list[str], batch_id: int) -> DataFrame:
+    """One row counting what a micro-batch did to the table: employees added,
+    changed, removed, and those whose winning event left them as they were
+    (an older or replayed event, or a delete of someone absent)."""
+    values = [c for c in columns if c != key]
+    before = current.where(~F.col(DELETED)).select(
+        key, F.lit(True).alias("_was"), F.struct(*[F.col(c) for c in values]).alias("_old")
+    )
+    after = winners.select(key, F.col("_op"), F.struct(*[F.col(c) for c in values]).alias("_new"))
+    joined = after.join(before, key, "left")
+    was = F.coalesce(F.col("_was"), F.lit(False))
+    delete = F.col("_op") == "delete"
+    same = F.col("_old").eqNullSafe(F.col("_new"))
+    return joined.agg(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.count_if(~delete & ~was).alias("inserted"),
+        F.count_if(~delete & was & ~same).alias("updated"),
+        F.count_if(delete & was).alias("deleted"),
+        F.count_if((delete & ~was) | (~delete & was & same)).alias("unchanged"),
+    )
+
+
+def _apply_batch(path: str, key: str, buckets: int, columns: list[str], report: str | None = None):
     def apply(winners: DataFrame, batch_id: int) -> None:
         spark = winners.sparkSession
         storage_root(spark)
@@ -65,6 +91,13 @@ def _apply_batch(path: str, key: str, buckets: int, columns: list[str]):
             (F.col("_op") == "delete").alias(DELETED),
             BUCKET,
         )
+        if report is not None:
+            # Counted before the write below replaces the buckets it compares
+            # with, and written once: a replay of this micro-batch (which would
+            # see the table already changed) leaves the first report alone.
+            _batch_report(current, winners, key, columns, batch_id).write.mode("ignore").parquet(
+                f"{report}/batch={batch_id}"
+            )
         # Materialised first: the write below replaces the buckets it reads.
         new_buckets = untouched.select(*columns, DELETED, BUCKET).unionByName(changed).checkpoint(eager=True)
         (
@@ -87,12 +120,15 @@ def start_change_merge(
     order: tuple[str, ...] = ("changed_at", "change_id"),
     buckets: int = 64,
     trigger: dict | None = None,
+    report: str | None = None,
 ) -> StreamingQuery:
     """Start merging a stream of change events into the bucketed table at ``table``.
 
     ``columns`` are the table's columns in order (the key among them); the
     events carry the key, ``op``, the ``order`` columns and the other columns'
     new values.  ``buckets`` must match the one the table was created with.
+    With ``report``, every micro-batch also records how many employees it
+    inserted, updated, deleted or left unchanged (read with ``merge_report``).
     """
     values = [c for c in columns if c != key]
     winners = latest_events(changes, key, list(order), "op", values)
@@ -100,6 +136,15 @@ def start_change_merge(
         winners.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
-        .foreachBatch(_apply_batch(table, key, buckets, columns))
+        .foreachBatch(_apply_batch(table, key, buckets, columns, report))
         .start()
     )
+
+
+def merge_report(spark: SparkSession, report: str) -> DataFrame:
+    """The per-micro-batch counts recorded by ``start_change_merge``."""
+    try:
+        stored = spark.read.parquet(report)
+    except AnalysisException:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return stored.select("batch_id", "inserted", "updated", "deleted", "unchanged")

@@ -95,7 +95,10 @@ def test_change_merge_ignores_older_and_replayed_events(spark):
 
     def run():
         stream = order_stream.read_order_stream(spark, src, event_schema)
-        order_stream.run_to_end(change_stream.start_change_merge(stream, table, ck, ["employee_id", "name", "salary"], buckets=4))
+        columns = ["employee_id", "name", "salary"]
+        order_stream.run_to_end(
+            change_stream.start_change_merge(stream, table, ck, columns, buckets=4, report=f"{root}/report")
+        )
 
     # Made-up change events: an update and an insert, then an older update,
     # a replay, a delete and an unknown operation.
@@ -106,3 +109,7 @@ def test_change_merge_ignores_older_and_replayed_events(spark):
     run()
     got = sorted(tuple(r) for r in change_stream.live_rows(spark, table).select("employee_id", "name", "salary").collect())
     assert got == [(1, "Ana", 11.0), (3, "Lia", 30.0), (4, "Bia", 40.0)]
+    report = sorted(tuple(r) for r in change_stream.merge_report(spark, f"{root}/report").collect())
+    # Batch 0: Ana updated, Bia inserted.  Batch 1: the older and the replayed
+    # event leave Ana as she is, Rui is deleted; the unknown operation is ignored.
+    assert report == [(0, 1, 1, 0, 0), (1, 0, 0, 1, 1)]
