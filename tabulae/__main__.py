@@ -32,7 +32,9 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters)[:2] in (["spark", "folder"], ["spark", "files"]):
+            signature = inspect.signature(fn)
+            returns_frame = signature.return_annotation in ("DataFrame", DataFrame)
+            if returns_frame and list(signature.parameters)[:2] in (["spark", "folder"], ["spark", "files"]):
                 jobs[name] = fn
     return jobs
 
