@@ -13,23 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Largest number of rows a derived lookup table may have to be broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    Spark estimates a join of small tables as the product of their sizes, so
-    a chain of dimension joins is rarely broadcast on its own even when it
-    holds a few rows, and the large side is shuffled to meet it.  The check
-    counts at most ``max_rows + 1`` rows, so it stays cheap when the lookup
-    turns out to be large; then the join stays a shuffle join.
-    """
-    fits = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if fits else df
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """First ``k`` rows by ``order``.  Include a unique tie-break in ``order``
     for a deterministic answer.  Planned as a per-partition bounded heap."""

@@ -2,11 +2,10 @@
 
 Plan shape: the dimension tables (departments, jobs, locations, countries,
 regions) are joined among themselves first, which is cheap because they are
-small, and the employees table then meets the result in one join.  A stored
-dimension is broadcast by Spark when its file size is under
-``spark.sql.autoBroadcastJoinThreshold``; a derived lookup (a chain of
-dimension joins) is broadcast only after counting that it is small
-(``broadcast_if_small``), and otherwise stays a shuffle join.
+small.  Where the employees table meets the dimensions it joins each stored
+dimension in turn: Spark broadcasts a stored table when its file size is
+under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise falls back to a
+shuffle join, so no broadcast is forced and the employees are not shuffled.
 Aggregates over employees run before any join, so only one row per key meets
 the dimensions.
 """
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulae.functions.expressions import job_key
-from tabulae.operators.relational import broadcast_if_small, rows_above_average, rows_at_maximum, rows_of_top_group
+from tabulae.operators.relational import rows_above_average, rows_at_maximum, rows_of_top_group
 from tabulae.sources.tables import read_table
 
 NAMES = ["employee_id", "first_name", "last_name"]
@@ -118,9 +117,8 @@ def employees_in_cities(
     cities = locations.where(F.col("location_id").isin(list(location_ids))).select("city").distinct()
     chosen = locations.join(cities, "city", "left_semi")
     departments = read_table(spark, folder, "departments").select("department_id", "location_id")
-    department_city = broadcast_if_small(departments.join(chosen, "location_id").select("department_id", "city"))
     employees = read_table(spark, folder, "employees").select(*NAMES, "department_id")
-    return employees.join(department_city, "department_id").select("city", *NAMES)
+    return employees.join(departments, "department_id").join(chosen, "location_id").select("city", *NAMES)
 
 
 EMPLOYEES_IN_CITIES_SQL = """
@@ -134,15 +132,26 @@ WHERE l.city IN (SELECT city FROM locations WHERE location_id IN (1000, 1100, 12
 
 def hr_full_report(spark: SparkSession, folder: str) -> DataFrame:
     """Name, job title, salary, department, city, country and region of each
-    employee whose whole chain of keys resolves, highest salary first."""
+    employee whose whole chain of keys resolves, highest salary first.
+
+    Employees meet each stored dimension in turn; every dimension is small
+    enough for Spark to broadcast on its file size, so the employees are
+    scanned once and never shuffled before the final sort.
+    """
     employees = _with_job_key(
         read_table(spark, folder, "employees").select(*NAMES, "salary", "job_id", "department_id")
     )
     jobs = read_table(spark, folder, "jobs").select(F.col("job_id").alias("_job_key"), "job_title")
-    places = broadcast_if_small(department_locations(spark, folder, "inner"))
+    departments = read_table(spark, folder, "departments").select("department_id", "department_name", "location_id")
+    locations = read_table(spark, folder, "locations").select("location_id", "city", "country_id")
+    countries = read_table(spark, folder, "countries").select("country_id", "country_name", "region_id")
+    regions = read_table(spark, folder, "regions").select("region_id", "region_name")
     return (
         employees.join(jobs, "_job_key")
-        .join(places, "department_id")
+        .join(departments, "department_id")
+        .join(locations, "location_id")
+        .join(countries, "country_id")
+        .join(regions, "region_id")
         .select(*NAMES, "job_title", "salary", "department_name", "city", "country_name", "region_name")
         .orderBy(F.col("salary").desc_nulls_last())
     )
@@ -318,9 +327,15 @@ def payroll_by_region(spark: SparkSession, folder: str) -> DataFrame:
             F.count("salary").alias("_paid"),
         )
     )
-    places = broadcast_if_small(department_locations(spark, folder, "inner").select("department_id", "region_name"))
+    departments = read_table(spark, folder, "departments").select("department_id", "location_id")
+    locations = read_table(spark, folder, "locations").select("location_id", "country_id")
+    countries = read_table(spark, folder, "countries").select("country_id", "region_id")
+    regions = read_table(spark, folder, "regions").select("region_id", "region_name")
     return (
-        per_department.join(places, "department_id")
+        per_department.join(departments, "department_id")
+        .join(locations, "location_id")
+        .join(countries, "country_id")
+        .join(regions, "region_id")
         .groupBy("region_name")
         .agg(
             F.sum("_headcount").alias("headcount"),
