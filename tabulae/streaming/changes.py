@@ -12,7 +12,10 @@ other buckets are not touched.  A deleted employee stays in its bucket as a
 tombstone row (``_deleted``) so that a bucket never becomes empty, which
 dynamic overwrite could not express; readers see only live rows.  Rewriting
 a bucket from the winning events is idempotent, so a replayed micro-batch
-gives the same table.
+gives the same table.  Each micro-batch checkpoints its winners and new
+bucket contents to the shared checkpoint folder; with
+``spark.cleaner.referenceTracking.cleanCheckpoints=true`` Spark removes those
+files once the micro-batch is done with them.
 """
 
 from __future__ import annotations
