@@ -1,4 +1,5 @@
-"""Named jobs.  Each public job takes ``(spark, folder)`` and returns a DataFrame.
+"""Named jobs.  Each public job takes the session and a folder and returns a DataFrame.
 
-``folder`` holds one Parquet dataset per table, named ``<table>.parquet``.
+The folder holds one Parquet dataset per table, named ``<table>.parquet``;
+for the file loads in ``file_loads`` it is a landing folder of export files.
 """
