@@ -100,6 +100,12 @@ def _band_batches(batches: Iterator[pa.RecordBatch], bands: int, band_slots: int
         yield pa.RecordBatch.from_arrays([batch.column("node"), listed], ["node", "bands"])
 
 
+def alike(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], least: float) -> bool:
+    """Whether the share of common shingles, or their weighted similarity, is ``least`` or more."""
+    shared = len(np.intersect1d(a[0], b[0], assume_unique=True))
+    return shared > 0 and (shared >= least * (len(a[0]) + len(b[0]) - shared) or probability_jaccard(a, b) >= least)
+
+
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Exact similarity of two sets of (sorted distinct shingles, weights)."""
     shared, in_a, in_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -120,8 +126,7 @@ def _verified(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
             text, shingle, weight = _weighted(batch.column(name))
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
             sides.append([(shingle[i:j], weight[i:j]) for i, j in zip(cuts, cuts[1:])])
-        alike = np.array([probability_jaccard(a, b) >= least for a, b in zip(*sides)], bool)
-        yield batch.select(["a", "b"]).filter(pa.array(alike))
+        yield batch.select(["a", "b"]).filter(pa.array([alike(a, b, least) for a, b in zip(*sides)], pa.bool_()))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:

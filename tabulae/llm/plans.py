@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabulae.llm import near_duplicates
+from tabulae.llm import near_duplicates, repeated_spans
 from tabulae.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates: (doc_id, class_id)."""
     return near_duplicates.with_class(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without any passage of 400 bytes that occurs twice."""
+    rest = repeated_spans.without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), keep_first=False)
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -64,7 +64,7 @@ def byte_hasher(data: np.ndarray, fold_case: bool = False) -> RangeHasher:
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' UTF-8 bytes end to end, and where each begins (NULL: empty)."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, starts, data = column.buffers()
     offsets = np.frombuffer(starts, np.int64)[column.offset : column.offset + len(column) + 1]
     if data is None or not len(column):
