@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.llm import near_duplicates, repeated_spans
+from tabulae.llm import decontamination, near_duplicates, repeated_spans
 from tabulae.sources.tables import read_table
 
 
@@ -18,3 +18,16 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without any passage of 400 bytes that occurs twice."""
     rest = repeated_spans.without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), keep_first=False)
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in ten-word windows of benchmark items."""
+    found = decontamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hits").cast("bigint").alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
