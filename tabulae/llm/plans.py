@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.llm import decontamination, near_duplicates, repeated_spans
+from tabulae.llm import decontamination, near_duplicates, repeated_spans, sequence_packing
 from tabulae.sources.tables import read_table
 
 
@@ -31,3 +33,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in training sequences of 2048 tokens, by the byte-level BPE in ``TOKENIZER_DIR``."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return sequence_packing.pack_documents(read_table(spark, folder, "documents"), tokenizer)
