@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.llm import decontamination, near_duplicates, repeated_spans, sequence_packing
+from tabulae.llm import decontamination, line_dedup, near_duplicates, repeated_spans, sequence_packing
 from tabulae.sources.tables import read_table
 
 
@@ -39,3 +39,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training sequences of 2048 tokens, by the byte-level BPE in ``TOKENIZER_DIR``."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return sequence_packing.pack_documents(read_table(spark, folder, "documents"), tokenizer)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without lines that an earlier document has, up to one word."""
+    return line_dedup.without_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

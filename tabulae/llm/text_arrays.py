@@ -12,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
-_powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
+_powers = {BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -42,7 +42,7 @@ class RangeHasher:
     def __init__(self, values: np.ndarray):
         n = len(values)
         self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(values * powers(_BASE, n), out=self._sums[1:])
+        np.cumsum(values * powers(BASE, n), out=self._sums[1:])
         self._back = powers(_INVERSE, n + 1)
 
     def raw(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
