@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.llm import decontamination, line_dedup, near_duplicates, repeated_spans, sequence_packing
+from tabulae.llm import decontamination, line_dedup, near_duplicates, quality_classifier, repeated_spans, sequence_packing
 from tabulae.sources.tables import read_table
 
 
@@ -44,3 +44,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without lines that an earlier document has, up to one word."""
     return line_dedup.without_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality by the scorer learnt from heuristic labellers."""
+    return quality_classifier.with_quality(read_table(spark, folder, "documents").select("doc_id", "text"))
