@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.llm import decontamination, line_dedup, near_duplicates, quality_classifier, repeated_spans, sequence_packing
+from tabulae.llm import decontamination, line_dedup, near_duplicates, quality_classifier, quality_rules, repeated_spans, secret_scan, sequence_packing
 from tabulae.sources.tables import read_table
 
 
@@ -49,3 +49,16 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality by the scorer learnt from heuristic labellers."""
     return quality_classifier.with_quality(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def rule_based_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts and whether the calibrated quality rules keep it."""
+    return quality_rules.apply_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of secrets in every document: counts by known form, a digest of these, and all spans."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+    counts = [secret_scan.count_kind("known", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    digest = F.sha2(secret_scan.written("known").cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), secret_scan.written("spans").alias("spans"))
