@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.llm import decontamination, line_dedup, near_duplicates, quality_classifier, quality_rules, repeated_spans, secret_scan, sequence_packing
+from tabulae.llm import decontamination, license_scan, line_dedup, near_duplicates, quality_classifier, quality_rules, repeated_spans, secret_scan, sequence_packing
 from tabulae.sources.tables import read_table
 
 
@@ -62,3 +62,22 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [secret_scan.count_kind("known", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     digest = F.sha2(secret_scan.written("known").cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), secret_scan.written("spans").alias("spans"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences of every document: places of the plain phrases, all labels, and how sure they are."""
+    found = license_scan.find_licences(read_table(spark, folder, "documents"))
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("bigint").alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        joined(F.col("places.label")).alias("base_labels"),
+        joined(F.concat("places.label", "detections.label")).alias("labels"),
+        F.coalesce(F.array_max("detections.score"), F.when(F.size("places") > 0, 0.5), F.lit(0.0)).alias("score"),
+    )
