@@ -106,7 +106,7 @@ def _blocks(benchmark: DataFrame, most: int) -> Iterator[list[tuple[str, str | N
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Documents (doc_id, text) with ``n_words``, ``hits`` and ``items``.
+    """``docs`` with ``n_words``, ``hits`` and ``items``; earlier columns of these names are replaced.
 
     ``hits`` are the places (words counted from 0) of words inside any window of
     ``width`` consecutive item words; an item with fewer words is one window.
@@ -114,8 +114,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
     no words; items without words are never found; repeated items count once and
     an item without id marks words but isn't named.  One row per row of ``docs``.
     """
-    found = docs.select("doc_id", "text", F.lit(0).cast("bigint").alias("n_words"), F.expr("array()").cast("array<int>").alias("hits"), F.expr("array()").cast("array<string>").alias("items"))
+    docs = docs.drop("n_words", "hits", "items")
+    found = docs.select("*", F.lit(0).cast("bigint").alias("n_words"), F.expr("array()").cast("array<int>").alias("hits"), F.expr("array()").cast("array<string>").alias("items"))
     for block in _blocks(benchmark, block_bytes):
         items = docs.sparkSession.sparkContext.broadcast(block)
         found = found.mapInArrow(partial(_scan, items=items, width=width), found.schema)
     return found
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """Those rows of ``docs`` that share no window of words with the benchmark, as they are."""
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return find_contamination(rows, benchmark, **options).where(F.size("hits") == 0).select("row.*")

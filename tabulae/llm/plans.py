@@ -24,7 +24,7 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document lies in ten-word windows of benchmark items."""
-    found = decontamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    found = decontamination.find_contamination(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
