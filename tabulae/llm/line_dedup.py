@@ -14,10 +14,10 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tabulae.llm import text_arrays as ta
 from tabulae.llm.stored import free_names, stored
@@ -159,15 +159,16 @@ def repeated_lines(texts: DataFrame, least_characters: int = LEAST_CHARACTERS, l
 
 
 def _without(text: Column, gone: Column) -> Column:
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+    @F.arrow_udf(StringType())
+    def cut(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         rest = []
         for text, gone in zip(texts, numbers):
-            drop = set(gone) if gone is not None else ()
-            rest.append("\n".join(x for k, x in enumerate(text.split("\n")) if k not in drop) if drop else text)
-        return pd.Series(rest, dtype=object)
+            drop = set(gone.as_py() or ())
+            rest.append("\n".join(x for k, x in enumerate(text.as_py().split("\n")) if k not in drop) if drop else None)
+        return pa.array(rest, pa.string())
 
-    return F.when(gone.isNull(), text).otherwise(cut(text, gone))
+    # Only texts that lose a line are sent to Python.
+    return F.coalesce(cut(F.when(gone.isNotNull(), text), gone), text)
 
 
 def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:

@@ -36,7 +36,7 @@ MOST_BRANCHES = 20_000
 #: Pieces of one length that are numbered together.
 NUMBERED_TOGETHER = 50_000
 #: Words whose tokens a Python process remembers.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 60_000
 
 #: A space that doesn't simply part two words.
 _ODD_SPACE = re.compile(r"\s | \s|^ | $")

@@ -88,7 +88,7 @@ def word_ranges(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> t
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def slices(batches: Iterable[pa.RecordBatch], columns: tuple[str, ...] = ("text",), most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], columns: tuple[str, ...] = ("text",), most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches: at most ``most_bytes`` of text, or one row."""
     for batch in batches:
         if not batch.num_rows:
