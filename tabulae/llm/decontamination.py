@@ -20,6 +20,8 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulae.llm.stored import in_small_batches
+
 WINDOW_WORDS = 10
 #: Bytes of item text whose windows one automaton holds (about 60 bytes of
 #: memory a byte and window); larger benchmarks are read in more blocks.
@@ -114,7 +116,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
     no words; items without words are never found; repeated items count once and
     an item without id marks words but isn't named.  One row per row of ``docs``.
     """
-    docs = docs.drop("n_words", "hits", "items")
+    docs = in_small_batches(docs).drop("n_words", "hits", "items")
     found = docs.select("*", F.lit(0).cast("bigint").alias("n_words"), F.expr("array()").cast("array<int>").alias("hits"), F.expr("array()").cast("array<string>").alias("items"))
     for block in _blocks(benchmark, block_bytes):
         items = docs.sparkSession.sparkContext.broadcast(block)

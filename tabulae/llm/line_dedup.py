@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tabulae.llm import text_arrays as ta
-from tabulae.llm.stored import free_names, stored
+from tabulae.llm.stored import free_names, in_small_batches, stored
 
 #: Shorter lines ("Yes.", "}") recur by chance and stay.
 LEAST_CHARACTERS = 16
@@ -123,7 +123,7 @@ def repeated_lines(texts: DataFrame, least_characters: int = LEAST_CHARACTERS, l
 
     Earlier means a smaller doc_id, text_key or, in one text, line number (from 0).
     """
-    lines = stored(texts.mapInArrow(partial(_lines, least_characters=least_characters, least_words=least_words), LINE), "lines")
+    lines = stored(in_small_batches(texts).mapInArrow(partial(_lines, least_characters=least_characters, least_words=least_words), LINE), "lines")
     place = F.struct("doc_id", "text_key", "line")
     distinct = stored(
         lines.groupBy("hash_a", "hash_b").agg(F.min(F.struct(place.alias("place"), "n_words", "halves")).alias("line"), F.count("*").alias("n")).select("hash_a", "hash_b", "line.*", "n"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabulae.llm import text_arrays as ta
 from tabulae.llm.components import connected_components
-from tabulae.llm.stored import free_names, stored
+from tabulae.llm.stored import free_names, in_small_batches, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -147,7 +147,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     """
     texts = docs.where("text is not null").select(F.md5(F.col("text").cast("binary")).alias("node"), "text")
     signed = stored(
-        texts.mapInArrow(partial(_band_batches, bands=bands, band_slots=band_slots), "node string, bands array<bigint>")
+        in_small_batches(texts).mapInArrow(partial(_band_batches, bands=bands, band_slots=band_slots), "node string, bands array<bigint>")
         .groupBy("node")
         .agg(F.min("bands").alias("bands")),
         "bands",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from tabulae.llm import text_arrays as ta
-from tabulae.llm.stored import free_names, stored
+from tabulae.llm.stored import free_names, in_small_batches, stored
 
 #: signal: (good up to, bad from).  Between the two a labeller says nothing.
 LABELLERS = {
@@ -141,7 +141,7 @@ def train_scorer(docs: DataFrame, training_texts: int = TRAINING_TEXTS) -> tuple
     Without texts of both kinds the scorer finds every text good (or bad).
     """
     spark = docs.sparkSession
-    coded = stored(docs.select(vote_code("text").alias("code"), F.xxhash64("text").alias("draw")).where("code is not null"), "votes")
+    coded = stored(in_small_batches(docs).select(vote_code("text").alias("code"), F.xxhash64("text").alias("draw")).where("code is not null"), "votes")
     seen = coded.groupBy("code").count().toPandas()  # at most 3 ** labellers rows
     codes, counts = seen["code"].to_numpy(np.int64), seen["count"].to_numpy(float)
     cast = codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3 - 1

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulae.llm import text_arrays as ta
-from tabulae.llm.stored import free_names, stored
+from tabulae.llm.stored import free_names, in_small_batches, stored
 
 LENGTH = 400
 #: Groups of more different runs than this are divided further.
@@ -157,7 +157,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, group_runs: int = GRO
     """
     gram, found = length // 2, None
     while True:
-        all_runs = stored(texts.mapInArrow(partial(_runs, length=length, gram=gram), RUN), "runs")
+        all_runs = stored(in_small_batches(texts).mapInArrow(partial(_runs, length=length, gram=gram), RUN), "runs")
         again = all_runs.groupBy("gram").agg(F.count("*").alias("n"), F.bool_or("inner").alias("inner")).where("n > 1 or inner").select("gram")
         runs = stored(all_runs.join(again, "gram", "left_semi"), "repeated_runs")
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabulae.llm.stored import stored
+from tabulae.llm.stored import in_small_batches, stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
@@ -245,7 +245,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TO
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    pieces = stored(docs.select("doc_id", "text").mapInArrow(partial(_pieces, definition=definition, size=size), PIECE), "token_pieces")
+    pieces = stored(in_small_batches(docs).select("doc_id", "text").mapInArrow(partial(_pieces, definition=definition, size=size), PIECE), "token_pieces")
 
     counts = np.zeros(size + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():

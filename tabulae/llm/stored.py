@@ -28,3 +28,15 @@ def free_names(df: DataFrame, *wanted: str) -> list[str]:
         taken.add(name.lower())
         names.append(name)
     return names
+
+
+#: Texts handed to Python at once: Spark's 10,000 can be hundreds of megabytes.
+BATCH_TEXTS = 500
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, and from now on its session hands Python no more than ``BATCH_TEXTS`` rows at once."""
+    conf, key = texts.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= BATCH_TEXTS:
+        conf.set(key, str(BATCH_TEXTS))
+    return texts
