@@ -206,10 +206,11 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
 
     Documents with NULL text stay.  Of rows that repeat in id and text one stays.
     """
-    named, node, component = _named(docs, options)
+    named, node, component = _named(docs.select("doc_id", "text"), options)
     first = named.where(F.col(component).isNotNull()).groupBy(component).agg(F.min(F.struct("doc_id", node)).alias("first"))
-    (chosen,) = free_names(named, "first")
-    kept = named.join(first.withColumnRenamed("first", chosen), component, "left")
-    kept = kept.where(F.col(component).isNull() | F.struct("doc_id", node).eqNullSafe(F.col(chosen)))
-    once = kept.where(F.col(component).isNotNull()).dropDuplicates(["doc_id", node])
-    return once.union(kept.where(F.col(component).isNull())).select(*[F.col(f"`{c}`") for c in docs.columns])
+    digest, chosen, chosen_id = free_names(docs, "digest", "chosen", "chosen_id")
+    first = first.select(F.col(f"first.{node}").alias(chosen), F.col("first.doc_id").alias(chosen_id))
+    # The texts themselves are shuffled once, by digest; rows that repeat are then already together.
+    marked = docs.withColumn(digest, F.md5(F.col("text").cast("binary")))
+    kept = marked.join(first, F.col(digest) == F.col(chosen)).where(F.col("doc_id").eqNullSafe(F.col(chosen_id)))
+    return kept.dropDuplicates(["doc_id", digest]).select(docs.columns).union(docs.where("text is null"))

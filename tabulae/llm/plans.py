@@ -13,7 +13,7 @@ from tabulae.sources.tables import read_table
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates: (doc_id, class_id)."""
-    return near_duplicates.with_class(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return near_duplicates.with_class(read_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "class_id")
 
 
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
