@@ -122,6 +122,12 @@ def full_name(first: Column, last: Column) -> Column:
 def days_between(later: Column, earlier: Column) -> Column:
     """Fractional days from ``earlier`` to ``later`` (negative when earlier is later).
 
-    Works on zone-less timestamps without converting through the session zone.
+    Zone-less timestamps are subtracted as they are: a clock change in the
+    session's time zone makes no day longer or shorter.
     """
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(86_400_000_000.0)
+    return seconds_between(later, earlier).cast("double") / F.lit(86_400.0)
+
+
+def seconds_between(later: Column, earlier: Column) -> Column:
+    """Seconds from ``earlier`` to ``later`` with six decimals, whatever the session's time zone."""
+    return (later - earlier).cast("interval second").cast("decimal(20,6)")

@@ -18,7 +18,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulae.functions.expressions import city_key, days_between, normalised_status
+from tabulae.functions.expressions import city_key, days_between, normalised_status, seconds_between
 from tabulae.operators.relational import top_k
 from tabulae.sources.tables import read_table
 
@@ -303,8 +303,8 @@ def late_arriving_rows(
     seen = ranged.withColumn("_within", F.max(ts).over(within)).join(F.broadcast(before), "_bucket", "left")
     seen_max = F.greatest(F.col("_within"), F.col("_before"))
     return (
-        seen.where(F.timestamp_diff("MICROSECOND", F.col(ts), seen_max) > tolerance_seconds * 1_000_000)
-        .select("index", "order_id", ts, F.timestamp_diff("SECOND", F.col(ts), seen_max).alias("lateness_seconds"))
+        seen.where(seconds_between(seen_max, F.col(ts)) > tolerance_seconds)
+        .select("index", "order_id", ts, seconds_between(seen_max, F.col(ts)).cast("bigint").alias("lateness_seconds"))
     )
 
 

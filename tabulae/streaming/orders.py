@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tabulae.operators.quality import metric_rows
-from tabulae.sources.exports import CSV_OPTIONS
+from tabulae.sources.exports import CSV_OPTIONS, checked, decimals_as_text
 from tabulae.sources.schemas import (
     AUDITED_AMOUNT_COLUMNS,
     AUDITED_ID_COLUMNS,
@@ -179,14 +179,16 @@ def start_hourly_revenue(
 ) -> StreamingQuery:
     """Hourly item revenue by purchase time with a watermark: once the stream
     has seen purchases ``delay`` past an hour, that hour is final and rows for
-    it arriving later are discarded (and its state is dropped)."""
+    it arriving later are discarded (and its state is dropped).  An item counts
+    once: on its order's first payment, and repeated rows by ``index``."""
     # Watermarks need zoned timestamps: the zone-less purchase time is read in
     # the session time zone, and the hour bounds are turned back afterwards.
     event = F.col("order_purchase_timestamp").cast("timestamp")
     hourly = (
-        orders.where(event.isNotNull())
+        orders.where(event.isNotNull() & (F.col("payment_sequential") == 1))
         .withColumn("_event", event)
         .withWatermark("_event", delay)
+        .dropDuplicatesWithinWatermark(["index"])
         .groupBy(F.window("_event", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("line_count"), F.sum("price").alias("revenue"))
         .select(
@@ -220,12 +222,13 @@ def start_order_file_ingest(
     resumes after the last committed file.
     """
     rows = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(decimals_as_text(schema))
         .options(**CSV_OPTIONS)
         .option("header", "true")
         .option("mode", "PERMISSIVE")
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(landing)
+        .select(*[checked(F.col(f"`{f.name}`"), f).alias(f.name) for f in schema.fields])
     )
     return (
         rows.writeStream.format("parquet")

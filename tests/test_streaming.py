@@ -25,7 +25,8 @@ def _ts(day, hour, minute=0):
 def test_watermark_discards_only_rows_later_than_the_delay(spark):
     root = tempfile.mkdtemp(prefix="hourly-")
     src, sink, ck = f"{root}/src", f"{root}/sink", f"{root}/ck"
-    schema = spark.createDataFrame([], ORDER_SCHEMA).schema
+    paid = "index int, order_unique_id string, price double, order_purchase_timestamp timestamp_ntz, payment_sequential int"
+    schema = spark.createDataFrame([], paid).schema
 
     def run():
         order_stream.run_to_end(
@@ -33,11 +34,11 @@ def test_watermark_discards_only_rows_later_than_the_delay(spark):
         )
 
     # Made-up order rows, one file per micro-batch.
-    _land(spark, src, [(1, "a-1", 10.0, _ts(1, 10, 5)), (2, "b-1", 5.0, _ts(1, 10, 40))])
+    _land(spark, src, [(1, "a-1", 10.0, _ts(1, 10, 5), 1), (1, "a-1", 10.0, _ts(1, 10, 5), 1), (9, "a-1", 10.0, _ts(1, 10, 5), 2), (2, "b-1", 5.0, _ts(1, 10, 40), 1)], paid)
     run()
-    _land(spark, src, [(3, "c-1", 7.0, _ts(3, 12))])  # moves the watermark to 2 January, 12:00
+    _land(spark, src, [(3, "c-1", 7.0, _ts(3, 12), 1)], paid)  # moves the watermark to 2 January, 12:00
     run()
-    _land(spark, src, [(4, "d-1", 100.0, _ts(1, 10, 50)), (5, "e-1", 1.0, _ts(2, 13))])  # first is too late
+    _land(spark, src, [(4, "d-1", 100.0, _ts(1, 10, 50), 1), (5, "e-1", 1.0, _ts(2, 13), 1)], paid)  # first is too late
     run()
     got = {r.hour_start: (r.line_count, r.revenue) for r in order_stream.hourly_revenue_result(spark, sink).collect()}
     assert got == {_ts(1, 10): (2, 15.0), _ts(3, 12): (1, 7.0), _ts(2, 13): (1, 1.0)}
