@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tabulae.llm import text_arrays as ta
+from tabulae.llm.key_filter import probably_among
 from tabulae.llm.stored import free_names, in_small_batches, stored
 
 #: Shorter lines ("Yes.", "}") recur by chance and stay.
@@ -140,7 +141,7 @@ def repeated_lines(texts: DataFrame, least_characters: int = LEAST_CHARACTERS, l
 
     by_text = asked.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("line", "asked")).alias("lines"))
     (source_id,) = free_names(by_text, "source_id")
-    sources = texts.withColumnRenamed("doc_id", source_id)
+    sources = probably_among(texts, asked, "text_key").withColumnRenamed("doc_id", source_id)
     full = by_text.join(sources, by_text.doc_id.eqNullSafe(sources[source_id]) & (by_text.text_key == sources.text_key)).select("doc_id", by_text.text_key, "lines", F.split("text", "\n").alias("all"))
     full = full.select("doc_id", "text_key", "all", F.inline("lines")).select("doc_id", "text_key", "line", "asked", F.col("all")[F.col("line")].alias("line_text"))
     full = stored(full.dropDuplicates(["doc_id", "text_key", "line"]), "line_texts")

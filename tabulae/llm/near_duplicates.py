@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tabulae.llm import text_arrays as ta
 from tabulae.llm.components import connected_components
+from tabulae.llm.key_filter import probably_among
 from tabulae.llm.stored import free_names, in_small_batches, stored
 
 SHINGLE_WORDS = 5
@@ -160,7 +161,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     ranked = shared.select("band", "node").join(central, "node")
     central = stored(central, "central")
     # Only texts that share a group are compared, so only those are kept at hand.
-    texts = stored(texts.join(central, "node", "left_semi").dropDuplicates(["node"]), "shared_texts")
+    texts = stored(probably_among(texts, central, "node").join(central, "node", "left_semi").dropDuplicates(["node"]), "shared_texts")
     order = Window.partitionBy("band").orderBy(F.desc("met"), "node")
     members = stored(shared.select("band", "node").join(central, "node").select("band", "node", F.row_number().over(order).alias("rank")), "members")
 
