@@ -5,17 +5,13 @@ far (latest ``changed_at``, then larger ``change_id``) in the checkpointed
 state store.  An older event that arrives after a newer one cannot displace
 it, and a replayed event changes nothing.
 
-Table: the stored table is split into hash buckets of ``employee_id``
-(Parquet partitions).  Each micro-batch rewrites only the buckets holding an
-employee whose winning event changed, with dynamic partition overwrite; the
-other buckets are not touched.  A deleted employee stays in its bucket as a
-tombstone row (``_deleted``) so that a bucket never becomes empty, which
-dynamic overwrite could not express; readers see only live rows.  Rewriting
-a bucket from the winning events is idempotent, so a replayed micro-batch
-gives the same table.  Each micro-batch checkpoints its winners and new
-bucket contents to the shared checkpoint folder; with
-``spark.cleaner.referenceTracking.cleanCheckpoints=true`` Spark removes those
-files once the micro-batch is done with them.
+Table: a folder with one sub-folder of rows per version, ``_version=-1`` for
+the starting contents and ``_version=<batch id>`` for each micro-batch.  A
+micro-batch writes only its own employees' winning events, deletes included,
+and readers take each employee's row of the latest version.  No other version
+is ever touched, so a micro-batch that stops halfway loses nobody: its replay
+writes its own folder again.  ``compact`` writes the live rows as the start of
+a new table when many versions have gathered.
 """
 
 from __future__ import annotations
@@ -24,34 +20,49 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tabulae.operators.changes import latest_events
 from tabulae.sources.storage import storage_root
 
-BUCKET = "_bucket"
+VERSION = "_version"
 DELETED = "_deleted"
+START = -1
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def bucket_of(key: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def create_versioned_table(employees: DataFrame, path: str) -> None:
+    """Write the starting contents of the table; they may be empty."""
+    employees.withColumn(DELETED, F.lit(False)).write.mode("errorifexists").parquet(f"{path}/{VERSION}={START}")
 
 
-def create_bucketed_table(employees: DataFrame, path: str, key: str = "employee_id", buckets: int = 64) -> None:
-    """Write the starting contents of the table, split into hash buckets."""
-    (
-        employees.withColumn(DELETED, F.lit(False))
-        .withColumn(BUCKET, bucket_of(F.col(key), buckets))
-        .repartition(BUCKET)
-        .write.mode("errorifexists")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def _newest_rows(spark: SparkSession, path: str, key: str, before: int | None = None) -> DataFrame:
+    """Live rows by the versions earlier than ``before`` (all by default).
+
+    Starting rows without a later version stay as they are, those that repeat
+    or have no key included; only the changes are grouped.
+    """
+    start = spark.read.parquet(f"{path}/{VERSION}={START}")
+    schema = StructType([*start.schema, StructField(VERSION, LongType())])
+    changes = spark.read.schema(schema).parquet(path).where(F.col(VERSION) > START)
+    if before is not None:
+        changes = changes.where(F.col(VERSION) < before)
+    newest = changes.groupBy(key).agg(F.max_by(F.struct(*start.columns), VERSION).alias("_row")).select("_row.*")
+    return start.join(newest, key, "left_anti").select(start.columns).union(newest).where(~F.col(DELETED)).drop(DELETED)
 
 
-def live_rows(spark: SparkSession, path: str) -> DataFrame:
+def live_rows(spark: SparkSession, path: str, key: str = "employee_id") -> DataFrame:
     """The table as readers see it: live rows, without bookkeeping columns."""
-    return spark.read.parquet(path).where(~F.col(DELETED)).drop(DELETED, BUCKET)
+    return _newest_rows(spark, path, key)
+
+
+def compact(spark: SparkSession, path: str, new_path: str, key: str = "employee_id") -> None:
+    """Write the live rows as the start of a new table at ``new_path``.
+
+    Do this while no merge runs, and start the next one on ``new_path`` with the
+    same checkpoint; the old table stays readable until its owner removes it.
+    """
+    create_versioned_table(live_rows(spark, path, key), new_path)
 
 
 REPORT_SCHEMA = "batch_id bigint, inserted bigint, updated bigint, deleted bigint, unchanged bigint"
@@ -62,9 +73,7 @@ def _batch_report(current: DataFrame, winners: DataFrame, key: str, columns: lis
     changed, removed, and those whose winning event left them as they were
     (an older or replayed event, or a delete of someone absent)."""
     values = [c for c in columns if c != key]
-    before = current.where(~F.col(DELETED)).select(
-        key, F.lit(True).alias("_was"), F.struct(*[F.col(c) for c in values]).alias("_old")
-    )
+    before = current.select(key, F.lit(True).alias("_was"), F.struct(*[F.col(c) for c in values]).alias("_old"))
     after = winners.select(key, F.col("_op"), F.struct(*[F.col(c) for c in values]).alias("_new"))
     joined = after.join(before, key, "left")
     was = F.coalesce(F.col("_was"), F.lit(False))
@@ -79,37 +88,18 @@ def _batch_report(current: DataFrame, winners: DataFrame, key: str, columns: lis
     )
 
 
-def _apply_batch(path: str, key: str, buckets: int, columns: list[str], report: str | None = None):
+def _apply_batch(path: str, key: str, columns: list[str], report: str | None = None):
     def apply(winners: DataFrame, batch_id: int) -> None:
         spark = winners.sparkSession
-        storage_root(spark)
-        winners = winners.withColumn(BUCKET, bucket_of(F.col(key), buckets)).checkpoint(eager=True)
-        # At most ``buckets`` ids: a literal list lets the scan skip every
-        # bucket folder this micro-batch does not touch.
-        touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]
-        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        untouched = current.join(winners.select(key), key, "left_anti")
-        changed = winners.select(
-            *[F.col(c) for c in columns],
-            (F.col("_op") == "delete").alias(DELETED),
-            BUCKET,
-        )
         if report is not None:
-            # Counted before the write below replaces the buckets it compares
-            # with, and written once: a replay of this micro-batch (which would
-            # see the table already changed) leaves the first report alone.
-            _batch_report(current, winners, key, columns, batch_id).write.mode("ignore").parquet(
-                f"{report}/batch={batch_id}"
-            )
-        # Materialised first: the write below replaces the buckets it reads.
-        new_buckets = untouched.select(*columns, DELETED, BUCKET).unionByName(changed).checkpoint(eager=True)
-        (
-            new_buckets.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
+            # Used twice; the checkpoint spares a second pass over the stream's state.
+            storage_root(spark)
+            winners = winners.checkpoint(eager=True)
+        changed = winners.select(*columns, (F.col("_op") == "delete").alias(DELETED))
+        changed.write.mode("overwrite").parquet(f"{path}/{VERSION}={batch_id}")
+        if report is not None:
+            current = _newest_rows(spark, path, key, before=batch_id)
+            _batch_report(current, winners, key, columns, batch_id).write.mode("overwrite").parquet(f"{report}/batch={batch_id}")
 
     return apply
 
@@ -121,16 +111,14 @@ def start_change_merge(
     columns: list[str],
     key: str = "employee_id",
     order: tuple[str, ...] = ("changed_at", "change_id"),
-    buckets: int = 64,
     trigger: dict | None = None,
     report: str | None = None,
 ) -> StreamingQuery:
-    """Start merging a stream of change events into the bucketed table at ``table``.
+    """Start merging a stream of change events into the versioned table at ``table``.
 
     ``columns`` are the table's columns in order (the key among them); the
     events carry the key, ``op``, the ``order`` columns and the other columns'
-    new values.  ``buckets`` must match the one the table was created with.
-    With ``report``, every micro-batch also records how many employees it
+    new values.  With ``report``, every micro-batch also records how many employees it
     inserted, updated, deleted or left unchanged (read with ``merge_report``).
     """
     values = [c for c in columns if c != key]
@@ -139,7 +127,7 @@ def start_change_merge(
         winners.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
-        .foreachBatch(_apply_batch(table, key, buckets, columns, report))
+        .foreachBatch(_apply_batch(table, key, columns, report))
         .start()
     )
 

@@ -90,7 +90,7 @@ def test_change_merge_ignores_older_and_replayed_events(spark):
     root = tempfile.mkdtemp(prefix="merge-")
     table, src, ck = f"{root}/table", f"{root}/src", f"{root}/ck"
     employees = spark.createDataFrame([(1, "Ana", 10.0), (2, "Rui", 20.0), (3, "Lia", 30.0)], "employee_id bigint, name string, salary double")
-    change_stream.create_bucketed_table(employees, table, buckets=4)
+    change_stream.create_versioned_table(employees, table)
     schema = "change_id bigint, employee_id bigint, op string, changed_at timestamp_ntz, name string, salary double"
     event_schema = spark.createDataFrame([], schema).schema
 
@@ -98,7 +98,7 @@ def test_change_merge_ignores_older_and_replayed_events(spark):
         stream = order_stream.read_order_stream(spark, src, event_schema)
         columns = ["employee_id", "name", "salary"]
         order_stream.run_to_end(
-            change_stream.start_change_merge(stream, table, ck, columns, buckets=4, report=f"{root}/report")
+            change_stream.start_change_merge(stream, table, ck, columns, report=f"{root}/report")
         )
 
     # Made-up change events: an update and an insert, then an older update,
@@ -114,3 +114,21 @@ def test_change_merge_ignores_older_and_replayed_events(spark):
     # Batch 0: Ana updated, Bia inserted.  Batch 1: the older and the replayed
     # event leave Ana as she is, Rui is deleted; the unknown operation is ignored.
     assert report == [(0, 1, 1, 0, 0), (1, 0, 0, 1, 1)]
+
+
+def test_change_merge_into_empty_table_survives_a_half_written_batch(spark):
+    root = tempfile.mkdtemp(prefix="merge-")
+    columns = ["employee_id", "name"]
+    change_stream.create_versioned_table(spark.createDataFrame([], "employee_id bigint, name string"), f"{root}/table")
+    assert change_stream.live_rows(spark, f"{root}/table").count() == 0
+    apply = change_stream._apply_batch(f"{root}/table", "employee_id", columns)
+    # Made-up winning events; of the second micro-batch only a part arrives before it is replayed.
+    events = "employee_id bigint, name string, _op string"
+    apply(spark.createDataFrame([(1, "Ana", "insert"), (2, "Rui", "insert")], events), 0)
+    second = spark.createDataFrame([(2, None, "delete"), (3, "Lia", "insert")], events)
+    apply(second.where("employee_id = 3"), 1)
+    assert {r.name for r in change_stream.live_rows(spark, f"{root}/table").collect()} == {"Ana", "Rui", "Lia"}
+    apply(second, 1)
+    assert {r.name for r in change_stream.live_rows(spark, f"{root}/table").collect()} == {"Ana", "Lia"}
+    change_stream.compact(spark, f"{root}/table", f"{root}/compacted")
+    assert {r.name for r in change_stream.live_rows(spark, f"{root}/compacted").collect()} == {"Ana", "Lia"}
