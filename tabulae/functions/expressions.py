@@ -7,6 +7,7 @@ whole-stage code generation and can be pushed into scans where Spark allows.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import unicodedata
 from collections.abc import Sequence
 
@@ -53,8 +54,8 @@ def job_key(job_code: Column) -> Column:
 
 
 def trim_whitespace(text: Column) -> Column:
-    """Text without surrounding white space (tabs and line breaks included)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Text without surrounding white space (tabs, line breaks and no-break spaces included)."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def normalised_status(status: Column) -> Column:
@@ -68,24 +69,17 @@ def normalised_email(email: Column) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Pairs (accented letter, base letter) for the Latin letters of Unicode.
+    """Accented letters of all alphabets, and their base letters in the same order.
 
-    Derived by rule: a code point qualifies when its canonical decomposition is
-    one ASCII letter followed only by combining marks.
+    Derived by rule: a letter qualifies when its canonical decomposition is one
+    letter followed only by combining marks.
     """
     source, target = [], []
-    for block in ((0x00C0, 0x0250), (0x1E00, 0x1F00)):
-        for code in range(*block):
-            ch = chr(code)
-            parts = unicodedata.normalize("NFD", ch)
-            if (
-                len(parts) > 1
-                and parts[0].isascii()
-                and parts[0].isalpha()
-                and all(unicodedata.combining(p) for p in parts[1:])
-            ):
-                source.append(ch)
-                target.append(parts[0])
+    for ch in map(chr, range(0x80, sys.maxunicode + 1)):
+        base, *marks = unicodedata.normalize("NFD", ch)
+        if marks and base.isalpha() and all(unicodedata.category(m).startswith("M") for m in marks):
+            source.append(ch)
+            target.append(base)
     return "".join(source), "".join(target)
 
 
@@ -93,7 +87,7 @@ _ACCENTED, _BASE = _accent_table()
 
 
 def strip_accents(text: Column) -> Column:
-    """Text with accents removed: precomposed Latin letters map to their base
+    """Text with accents removed: precomposed letters map to their base
     letter and stray combining marks are dropped."""
     return F.regexp_replace(F.translate(text, _ACCENTED, _BASE), r"\p{M}+", "")
 

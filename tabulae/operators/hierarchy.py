@@ -69,7 +69,7 @@ def management_chains(employees: DataFrame, id_col: str = "employee_id", manager
         )
         advanced = _checkpoint(advanced)
         progress = advanced.agg(F.count(F.lit(1)), F.count_if("_closed_now")).first()
-        state = _checkpoint(closed.unionByName(advanced.drop("_closed_now")))
+        state = closed.unionByName(advanced.drop("_closed_now"))
         if progress[0] == 0 or progress[1] == 0:
             break
     return state.select(
@@ -168,113 +168,51 @@ def _cycle_members(loop_nodes: DataFrame, count: int) -> DataFrame:
     return state.select(F.col("ptr").alias("id")).distinct()
 
 
-# Rounds of level-by-level counting before the remaining, deeper part of a
-# hierarchy is handed to the logarithmic method.
-PEEL_ROUNDS = 32
-
-
-def subordinate_counts(
-    employees: DataFrame, id_col: str = "employee_id", manager_col: str = "manager_id", peel_rounds: int = PEEL_ROUNDS
-) -> DataFrame:
+def subordinate_counts(employees: DataFrame, id_col: str = "employee_id", manager_col: str = "manager_id") -> DataFrame:
     """(employee_id, subordinates): how many other employees' chains pass
     through each employee, 0 for those nobody reports to.
 
-    Counts first flow upwards level by level: each round, employees whose
-    direct reports are all counted pass (their count + 1) to their manager.
-    Real organisations are a few levels deep, so this usually finishes in a
-    handful of rounds.  What is left after ``peel_rounds`` rounds is either a
-    set of manager loops or the upper part of a very deep hierarchy; that
-    part is finished with the logarithmic method (``_remaining_counts``), so
-    no hierarchy needs more than ``peel_rounds`` plus O(log depth) rounds.
+    Chains that never end (manager loops) are found while the ancestor tables
+    are built; loop members get their own links cut, which leaves a forest whose
+    descendants are summed.  The rounds grow with the logarithm of the depth.
     """
     nodes = employees.select(F.col(id_col).alias("id"), F.col(manager_col).alias("manager"))
     known = employees.select(F.col(id_col).alias("manager"), F.lit(True).alias("_known"))
-    with_parent = nodes.join(known, "manager", "left").select(
-        "id", F.when(F.col("_known"), F.col("manager")).alias("parent")
+    pointers = _checkpoint(
+        nodes.join(known, "manager", "left").select("id", F.when(F.col("_known"), F.col("manager")).alias("a"))
     )
-    reports = with_parent.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("id")).agg(
-        F.count(F.lit(1)).alias("reports")
+    tables, looping = _doubling(pointers)
+    if looping is None:
+        counted = _forest_descendants(_links_of(tables), tables)
+        return counted.select(F.col("id").alias(id_col), F.col("desc").alias("subordinates"))
+    loop_nodes = _checkpoint(pointers.join(looping, "id", "left_semi"))
+    on_loop = _checkpoint(_cycle_members(loop_nodes.select("id", F.col("a").alias("parent")), loop_nodes.count()))
+    cut = loop_nodes.join(on_loop.withColumn("_on_loop", F.lit(True)), "id", "left").select(
+        "id", F.when(F.col("_on_loop").isNull(), F.col("a")).alias("a")
     )
-    state = _checkpoint(
-        with_parent.join(reports, "id", "left").select(
-            "id",
-            "parent",
-            F.coalesce(F.col("reports"), F.lit(0)).cast("long").alias("waiting"),
-            F.lit(0).cast("long").alias("acc"),
-            F.lit(False).alias("done"),
-        )
+    loop_tables, _ = _doubling(cut)
+    merged = []
+    for k in range(max(len(tables), len(loop_tables))):
+        outside = _level(tables, k).join(looping, "id", "left_anti")
+        merged.append(_checkpoint(outside.unionByName(_level(loop_tables, k))))
+    below = _checkpoint(_forest_descendants(_links_of(merged), merged))
+    plain = below.join(on_loop, "id", "left_anti").select("id", F.col("desc").alias("subordinates"))
+    members = pointers.join(on_loop, "id", "left_semi").join(below, "id").select(
+        "id", F.col("a").alias("parent"), F.col("desc").alias("acc")
     )
-    ready = F.col("waiting") == 0
-    stalled = False
-    for round_no in range(peel_rounds + 1):
-        if state.where(~F.col("done") & ready).limit(1).count() == 0:
-            stalled = True
-            break
-        if round_no == peel_rounds:
-            break
-        flows = (
-            state.where(~F.col("done") & ready & F.col("parent").isNotNull())
-            .groupBy(F.col("parent").alias("id"))
-            .agg(F.sum(F.col("acc") + 1).alias("_add"), F.count(F.lit(1)).alias("_finished"))
-        )
-        state = _checkpoint(
-            state.join(flows, "id", "left").select(
-                "id",
-                "parent",
-                (F.col("waiting") - F.coalesce(F.col("_finished"), F.lit(0))).alias("waiting"),
-                (F.col("acc") + F.coalesce(F.col("_add"), F.lit(0))).alias("acc"),
-                (F.col("done") | ready).alias("done"),
-            )
-        )
-    finished = state.where(F.col("done")).select(F.col("id").alias(id_col), F.col("acc").alias("subordinates"))
-    rest = state.where(~F.col("done")).select("id", "parent", "acc")
-    # Stalled: every employee left waits on another one left, so all of them
-    # sit on manager loops and ``acc`` counts everyone hanging under them.
-    counted = _loop_counts(rest) if stalled else _remaining_counts(rest)
-    return finished.unionByName(counted.select(F.col("id").alias(id_col), "subordinates"))
+    return plain.unionByName(_loop_counts(members)).withColumnRenamed("id", id_col)
 
 
-def _remaining_counts(rest: DataFrame) -> DataFrame:
-    """Subordinates of the employees level-by-level counting did not finish.
+def _links_of(tables: list[DataFrame]) -> DataFrame:
+    """The forest that ancestor tables describe, every node weighing 1."""
+    return tables[0].select("id", F.col("a").alias("parent"), F.lit(1).cast("long").alias("w"))
 
-    ``rest`` is (id, parent, acc): managers of unfinished employees are
-    unfinished too, and ``acc`` already counts everyone below them who is
-    finished.  Chains that never end (manager loops) are found while the
-    ancestor tables are built; loop members get their own links cut, which
-    leaves a forest.  In it every employee adds (acc + 1) to each ancestor.
-    """
-    rest = _checkpoint(rest)
-    pointers = rest.select("id", F.col("parent").alias("a"))
-    tables, looping = _doubling(pointers)
-    if looping is None:
-        on_loop = rest.select("id", F.lit(True).alias("_on_loop")).limit(0)
-        merged = tables
-    else:
-        loop_nodes = _checkpoint(pointers.join(looping, "id", "left_semi"))
-        members_of_loops = _cycle_members(loop_nodes.select("id", F.col("a").alias("parent")), loop_nodes.count())
-        on_loop = _checkpoint(members_of_loops.withColumn("_on_loop", F.lit(True)))
-        cut = loop_nodes.join(on_loop, "id", "left").select(
-            "id", F.when(F.col("_on_loop").isNull(), F.col("a")).alias("a")
-        )
-        loop_tables, _ = _doubling(cut)
-        merged = []
-        for k in range(max(len(tables), len(loop_tables))):
-            outside = tables[min(k, len(tables) - 1)].join(looping, "id", "left_anti")
-            if k >= len(tables):
-                outside = outside.select("id", F.lit(None).cast("bigint").alias("a"), "d")
-            inside = loop_tables[min(k, len(loop_tables) - 1)]
-            if k >= len(loop_tables):
-                inside = inside.select("id", F.lit(None).cast("bigint").alias("a"), "d")
-            merged.append(_checkpoint(outside.unionByName(inside)))
-    forest = merged[0].select("id", F.col("a").alias("parent")).join(
-        rest.select("id", (F.col("acc") + 1).alias("w")), "id"
-    )
-    below = _checkpoint(_forest_descendants(forest, merged).join(rest.select("id", "acc"), "id"))
-    plain = below.join(on_loop, "id", "left_anti").select("id", (F.col("acc") + F.col("desc")).alias("subordinates"))
-    members = rest.join(on_loop, "id", "left_semi").join(below.select("id", "desc"), "id").select(
-        "id", "parent", (F.col("acc") + F.col("desc")).alias("acc")
-    )
-    return plain.unionByName(_loop_counts(members))
+
+def _level(tables: list[DataFrame], k: int) -> DataFrame:
+    """Ancestor table ``k``; beyond the last one every chain has ended."""
+    if k < len(tables):
+        return tables[k]
+    return tables[-1].select("id", F.lit(None).cast("bigint").alias("a"), "d")
 
 
 def _loop_counts(members: DataFrame) -> DataFrame:

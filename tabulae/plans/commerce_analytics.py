@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulae.functions.expressions import days_between
 from tabulae.plans.commerce_reports import item_rows
+from tabulae.sources.storage import new_location, write_table
 from tabulae.sources.tables import read_table
 
 SCORE_LEVELS = 5
@@ -92,10 +93,12 @@ NUMERIC_FEATURES = [
 
 def order_features(orders: DataFrame) -> DataFrame:
     """One row per order with what is known at purchase time, and whether the
-    order arrived after its estimated date (NULL if not yet delivered)."""
+    order arrived after its estimated date (NULL if not yet delivered).
+    Repeated rows (equal in ``index``) count once."""
     purchase = F.col("order_purchase_timestamp")
     return (
         orders.where(F.col("order_id").isNotNull() & purchase.isNotNull())
+        .dropDuplicates(["index", "order_id"])
         .groupBy("order_id")
         .agg(
             F.min(purchase).alias("purchased"),
@@ -150,20 +153,22 @@ def late_delivery_classifier(spark: SparkSession, folder: str, holdout: float =
     delivered orders: order_id, late (actual), late_probability, predicted_late.
 
     Orders are split by a hash of the order id, so the split is stable across
-    runs and never depends on partitioning.
+    runs and never depends on partitioning.  Categories are one-hot encoded, so
+    there may be any number of them.
     """
     features = order_features(read_table(spark, folder, "order_lines")).where(F.col("late").isNotNull())
+    features = write_table(features, new_location(spark, "order_features"))
     features = features.withColumn("_holdout", holdout_flag(F.col("order_id"), holdout))
     train = features.where(~F.col("_holdout"))
     test = features.where(F.col("_holdout"))
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL_FEATURES
+    indexed, encoded = ([f"{c}_{kind}" for c in CATEGORICAL_FEATURES] for kind in ("ix", "hot"))
+    stages = [
+        StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=NUMERIC_FEATURES + encoded, outputCol="features"),
+        GBTClassifier(labelCol="late", featuresCol="features", maxIter=30, maxDepth=4, maxBins=64, seed=seed),
     ]
-    assembler = VectorAssembler(
-        inputCols=NUMERIC_FEATURES + [f"{c}_ix" for c in CATEGORICAL_FEATURES], outputCol="features"
-    )
-    model = GBTClassifier(labelCol="late", featuresCol="features", maxIter=30, maxDepth=4, maxBins=64, seed=seed)
-    fitted = Pipeline(stages=[*indexers, assembler, model]).fit(train)
+    fitted = Pipeline(stages=stages).fit(train)
     return fitted.transform(test).select(
         "order_id",
         F.col("late").cast("boolean").alias("late"),

@@ -49,6 +49,12 @@ def test_city_keys_ignore_case_accents_and_spaces(spark):
     assert {r.k for r in df.select(city_key(F.col("city")).alias("k")).collect()} == {"sao paulo"}
 
 
+def test_city_keys_cover_all_alphabets(spark):
+    for names, key in [(["Αθήνα", "\u00a0Αθηνα"], "αθηνα"), (["Йошкар", "Иошкар\u2003"], "иошкар")]:
+        df = spark.createDataFrame([(n,) for n in names], "city string")
+        assert {r.k for r in df.select(city_key(F.col("city")).alias("k")).collect()} == {key}
+
+
 def test_top_group_ties_and_null_winner(spark):
     tied = spark.createDataFrame([(1, 10, 100.0), (2, 20, 100.0), (3, 20, None)], "id int, dept int, salary double")
     assert sorted(r.id for r in rows_of_top_group(tied, "dept", "salary").collect()) == [1]

@@ -66,3 +66,12 @@ def test_classifier_beats_chance_on_held_out_orders(spark):
         scored.select(F.col("late").cast("double").alias("label"), "late_probability")
     )
     assert auc > 0.7, auc
+
+
+def test_classifier_takes_any_number_of_categories(spark, tmp_path):
+    orders = spark.read.parquet(f"{data_folder('sf0.001')}/order_lines.parquet")
+    # Made-up seller states, over a hundred of them.
+    orders.withColumn("seller_state", F.concat(F.lit("S"), F.pmod(F.hash("order_id"), F.lit(120)))).write.parquet(
+        f"{tmp_path}/order_lines.parquet"
+    )
+    assert late_delivery_classifier(spark, str(tmp_path)).where("late_probability is null").count() == 0

@@ -71,9 +71,10 @@ def test_small_hierarchy_with_loops(spark):
     df = spark.createDataFrame(list(managers.items()), "employee_id bigint, manager_id bigint")
     assert_same_rows(rows_of(management_chains(df)), [(e, *c) for e, c in chains.items()])
     assert_same_rows(rows_of(subordinate_counts(df)), list(through.items()))
-    # The same hierarchy with the deep part left to the logarithmic method.
-    for rounds in (0, 3):
-        assert_same_rows(rows_of(subordinate_counts(df, peel_rounds=rounds)), list(through.items()))
+    # Without loops, and deeper than any company.
+    chain = {i: i - 1 if i else None for i in range(70)}
+    df = spark.createDataFrame(list(chain.items()), "employee_id bigint, manager_id bigint")
+    assert_same_rows(rows_of(subordinate_counts(df)), list(walk(chain)[1].items()))
 
 
 def test_empty_hierarchy(spark):
