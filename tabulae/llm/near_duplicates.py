@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_SLOTS = 5
 EMPTY_SLOT = 0xFFFFFFFF
+#: Texts whose signatures are compared with as many others at once.
+BLOCK_TEXTS = 256
 
 
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,14 +93,17 @@ def signatures(column: pa.Array, slots: int) -> np.ndarray:
 def _band_batches(batches: Iterator[pa.RecordBatch], bands: int, band_slots: int) -> Iterator[pa.RecordBatch]:
     for batch in ta.slices(batches):
         column = batch.column("text")
-        rows = signatures(column, bands * band_slots).reshape(len(column), bands, band_slots)
+        flat = signatures(column, bands * band_slots)
+        rows = flat.reshape(len(column), bands, band_slots)
         key = np.broadcast_to(np.arange(bands, dtype=np.uint64), rows.shape[:2])
         for k in range(band_slots):
             key = ta.mix(key * np.uint64(31) + rows[:, :, k])
         worded = (rows != EMPTY_SLOT).any(axis=(1, 2))
         ends = np.concatenate([[0], np.cumsum(worded * bands)]).astype(np.int32)
         listed = pa.ListArray.from_arrays(ends, pa.array(key[worded].view(np.int64).ravel()))
-        yield pa.RecordBatch.from_arrays([batch.column("node"), listed], ["node", "bands"])
+        # One byte of each slot is enough to count how many agree.
+        low_bytes = pa.array([row.tobytes() for row in flat.astype(np.uint8)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("node"), listed, low_bytes], ["node", "bands", "slots"])
 
 
 def alike(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], least: float) -> bool:
@@ -136,6 +141,36 @@ def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return stored(full.mapInArrow(partial(_verified, least=least), pairs.select("a", "b").schema), "verified")
 
 
+def _agreeing(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of texts from both blocks of a row that differ in class and agree on ``least`` slots or more."""
+    for batch in batches:
+        for blocks in zip(batch.column("texts_a"), batch.column("texts_b")):
+            nodes, classes, slots = zip(*[(t.values.field("node"), t.values.field("class").to_numpy(zero_copy_only=False), t.values.field("slots").to_pylist()) for t in blocks])
+            a, b = (np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1) for rows in slots)
+            agreeing = (a[:, None] == b[None]).sum(axis=2) >= least
+            i, j = np.nonzero(agreeing & (classes[0][:, None] != classes[1][None]))
+            yield pa.RecordBatch.from_arrays([nodes[0].take(pa.array(i)), nodes[1].take(pa.array(j))], ["a", "b"])
+
+
+def _likely_pairs(named: DataFrame, slots: DataFrame, least: int) -> DataFrame:
+    """All pairs (a, b) within the bands of ``named`` (band, node, class) that differ in class and agree on ``least`` slots.
+
+    Each band's texts are put in blocks by class, and signatures are compared
+    block by block, so neither rows nor texts multiply with a group's size.
+    """
+    mixed = named.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("band")
+    order = Window.partitionBy("band").orderBy("class", "node")
+    placed = named.join(mixed, "band").withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK_TEXTS))
+    blocks = placed.join(slots, "node").groupBy("band", "block")
+    blocks = stored(blocks.agg(F.min("class").alias("low"), F.max("class").alias("high"), F.collect_list(F.struct("node", "class", "slots")).alias("texts")), "blocks")
+    a, b = (blocks.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("block", "low", "high")]) for side in "ab")
+    pairs = a.join(b, "band").where("block_a <= block_b and low_a <> high_b").select("band", "block_a", "block_b")
+    for side in "ab":
+        pairs = pairs.join(blocks.select("band", F.col("block").alias(f"block_{side}"), F.col("texts").alias(f"texts_{side}")), ["band", f"block_{side}"])
+    found = pairs.select("texts_a", "texts_b").mapInArrow(partial(_agreeing, least=least), "a string, b string")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, band_slots: int = BAND_SLOTS) -> DataFrame:
     """Classes of near-duplicate texts: (node, component) for every text that has a partner.
 
@@ -144,13 +179,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     size.  Instead each group's most central text, which the others are likely
     copies of, is compared with the rest; then the next 2, 4, 8 and so on, always
     only with texts that are still in another class, until a round links nothing.
-    Groups of up to three texts are thus always compared completely.
+    Of the pairs that are then left in large groups, all whose signatures agree
+    about as often as those of similar texts do are compared too.
     """
     texts = docs.where("text is not null").select(F.md5(F.col("text").cast("binary")).alias("node"), "text")
     signed = stored(
-        in_small_batches(texts).mapInArrow(partial(_band_batches, bands=bands, band_slots=band_slots), "node string, bands array<bigint>")
+        in_small_batches(texts).mapInArrow(partial(_band_batches, bands=bands, band_slots=band_slots), "node string, bands array<bigint>, slots binary")
         .groupBy("node")
-        .agg(F.min("bands").alias("bands")),
+        .agg(F.min("bands").alias("bands"), F.min("slots").alias("slots")),
         "bands",
     )
     placed = signed.select("node", F.explode("bands").alias("band"))
@@ -174,10 +210,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
         hubs = named.where(F.col("rank").between(first, 2 * first - 1)).select("band", F.col("node").alias("a"), F.col("class").alias("hub_class"))
         pairs = named.join(hubs, "band").where("class <> hub_class").select("a", F.col("node").alias("b")).distinct()
         more = _links(pairs, texts, similarity)
-        if first > 2 and more.isEmpty():
-            return classes
-        links, first = links.union(more), 2 * first
+        first *= 2
+        if first > 4 and more.isEmpty():
+            break
+        links = links.union(more)
         classes = connected_components(links)
+    # Similar texts agree on fewer slots than this about once in a million pairs.
+    slots = bands * band_slots
+    least = int(slots * similarity - 5 * (slots * similarity * (1 - similarity)) ** 0.5)
+    left = named.where(F.col("rank") >= first).select("band", "node", "class")
+    more = _links(_likely_pairs(left, signed.select("node", "slots"), least), texts, similarity)
+    return classes if more.isEmpty() else connected_components(links.union(more))
 
 
 def _named(docs: DataFrame, options: dict) -> tuple[DataFrame, str, str]:

@@ -33,6 +33,18 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert all(classes[k] == k for k in set(classes) - copies)
 
 
+def test_near_copies_made_of_frequent_passages_are_found(spark):
+    passages, rng, chosen = [prose(k, 40) for k in range(100, 112)], random.Random(1), []
+    while len(chosen) < 60:
+        some = set(rng.sample(range(12), 5))
+        if all(len(some & other) < 4 for other in chosen):
+            chosen.append(some)
+    texts = [" ".join(passages[k] for k in sorted(some)) for some in chosen]
+    # With single slots as bands, the groups of the last text and its copy have 18 more central texts.
+    found = near_duplicates.with_class(documents(spark, [*texts, _edited(texts[51], 150)]), bands=4, band_slots=1).collect()
+    assert {r.doc_id: r.class_id for r in found} == {**{k: k for k in range(60)}, 60: 51}
+
+
 def test_signatures_estimate_weighted_similarity():
     a = [f"w{k}" for k in range(300)] + ["again and again and"] * 5
     b = ["x" if k % 40 == 7 else w for k, w in enumerate(a)]
