@@ -23,7 +23,7 @@ LICENCES = {
     "apache-2.0": ("apache", r"apache licen[sc]e (?:version |v)?2(?: 0)?"),
     "artistic-2.0": ("artistic", r"artistic licen[sc]e (?:version |v)?2(?: 0)?"),
     "boost-1.0": ("boost", r"boost software licen[sc]e(?: version 1 0)?"),
-    "bsd-2-clause": ("bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd) licen[sc]e"),
+    "bsd-2-clause": ("bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd) licen[sc]e"),
     "bsd-3-clause": ("bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd) licen[sc]e"),
     "cc-by-4.0": ("attribution", r"creative commons attribution 4 0(?: international)?(?: public)?(?: licen[sc]e)?"),
     "cc-by-sa-4.0": ("sharealike", r"creative commons attribution sharealike 4 0(?: international)?(?: public)?(?: licen[sc]e)?"),
@@ -37,12 +37,17 @@ LICENCES = {
     "isc": ("isc", r"isc licen[sc]e"),
     "lgpl-2.1": ("lesser", r"(?:gnu )?lesser general public licen[sc]e (?:version |v)2 1"),
     "lgpl-3.0": ("lesser", r"(?:gnu )?lesser general public licen[sc]e (?:version |v)3"),
-    "mit": ("mit", r"(?:mit|expat) licen[sc]e"),
+    "mit": ("mit", r"mit licen[sc]e"),
     "mpl-2.0": ("mozilla", r"mozilla public licen[sc]e (?:version |v)?2(?: 0)?"),
     "ofl-1.1": ("font", r"(?:sil )?open font licen[sc]e(?: (?:version |v)?1 1)?"),
     "unlicense": ("unlicense", r"(?:the )?unlicense"),
     "zlib": ("zlib", r"zlib(?: libpng)? licen[sc]e"),
 }
+#: Names that lack their licence's keyword: label, keyword and name.
+OTHER_NAMES = [
+    ("bsd-2-clause", "freebsd", r"freebsd licen[sc]e"),
+    ("mit", "expat", r"expat licen[sc]e"),
+]
 #: How a licence is referred to ({} is its name), priority and how sure that makes its use.
 PHRASINGS = [
     (r"{}", 1, 0.5),
@@ -71,7 +76,8 @@ KEYWORD = r"(?i)licen[sc]e|cc0|creative|hereby|endorse|redistributions|misrepres
 
 def rules() -> list[tuple[str, str, str, int, float]]:
     """All rules: label, keyword, pattern, priority, score."""
-    named = [(label, key, phrasing.format(name), priority, score) for label, (key, name) in LICENCES.items() for phrasing, priority, score in PHRASINGS]
+    names = [*[(label, key, name) for label, (key, name) in LICENCES.items()], *OTHER_NAMES]
+    named = [(label, key, phrasing.format(name), priority, score) for label, key, name in names for phrasing, priority, score in PHRASINGS]
     tagged = [(label, "spdx", "spdx licen[sc]e identifier " + label.replace("-", " ").replace(".", " "), 6, 1.0) for label in LICENCES]
     quoted = [(label, key, words, 6, 1.0) for label, key, words in SENTENCES]
     return [(label, f" {key} ", rf"(?<= ){pattern}(?= )", priority, score) for label, key, pattern, priority, score in [*named, *tagged, *quoted]]

@@ -194,6 +194,24 @@ def test_licences_and_suppression(spark):
     assert not rows[3].places and not rows[3].detections and not rows[4].places
 
 
+def _written_out(pattern: str) -> set[str]:
+    """All texts that a rule's pattern matches, with one spelling of licence."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if not group:
+        return {pattern.replace("[sc]", "s")}
+    choices = group[1].split("|") + [""] * len(group[2])
+    return set().union(*[_written_out(pattern[: group.start()] + c + pattern[group.end() :]) for c in choices])
+
+
+def test_every_name_has_its_keyword(spark):
+    for _, keyword, pattern, _, _ in license_scan.rules():
+        for words in _written_out(pattern.removeprefix("(?<= )").removesuffix("(?= )")):
+            assert re.fullmatch(pattern.removeprefix("(?<= )").removesuffix("(?= )"), words)
+            assert keyword in f" {words} " and re.search(license_scan.KEYWORD, words)
+    rows = license_scan.find_licences(documents(spark, ["released under the Expat License", "the FreeBSD License"])).orderBy("doc_id").collect()
+    assert [[d.label for d in r.detections] for r in rows] == [["mit"], ["bsd-2-clause"]]
+
+
 def test_secrets(spark):
     # Made-up credentials; none was ever valid.
     rng = random.Random(9)
