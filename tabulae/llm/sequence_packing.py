@@ -14,10 +14,11 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +34,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 #: Branches of the search that are followed before the best plan so far is taken.
 MOST_BRANCHES = 20_000
+#: Levels of the search whose remaining branches are kept at hand.
+OPEN_NODES = 64
 #: Pieces of one length that are numbered together.
 NUMBERED_TOGETHER = 50_000
 #: Words whose tokens a Python process remembers.
@@ -97,43 +100,71 @@ def _pieces(batches: Iterator[pa.RecordBatch], definition: Broadcast, size: int)
         yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
 
-def fillings(counts: np.ndarray, room: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` with lengths that ``counts`` still has, least waste first.
+def _dominated(filling: tuple[int, ...], waste: int, counts: np.ndarray, lengths: int) -> bool:
+    """Whether a piece left over could take the place of smaller ones, of several together, or of waste.
 
-    At most the best single length, the best pair and the best pair under
-    another first length; each is topped up with the largest lengths that fit.
+    Bit n of ``lengths`` says whether ``counts`` has pieces of length n.
     """
-    have = np.flatnonzero(counts[: room + 1])
-    if not len(have):
-        return [()]
-    fits = np.zeros(room + 1, np.int64)
-    fits[have] = have
-    np.maximum.accumulate(fits, out=fits)
-    second = fits[room - have]
-    second[(second == have) & (counts[have] < 2)] = 0
-    found = {(int(have[-1]),): None}
-    for k in np.lexsort((-have, room - have - second))[:2]:
-        found[tuple(sorted((int(x) for x in (have[k], second[k]) if x), reverse=True))] = None
-    full = {}
-    for filling in found:
-        left, taken = room - sum(filling), Counter(filling)
-        while left and (more := int(fits[left])):
-            n = min(left // more, int(counts[more]) - taken[more])
-            if n <= 0:
-                break
-            taken[more] += n
-            left -= n * more
-        full[tuple(sorted(taken.elements(), reverse=True))] = left
-    return sorted(full, key=lambda f: (full[f], [-x for x in f]))
-
-
-def _apply(counts: np.ndarray, items: tuple[int, ...]) -> int:
-    """Take the items out of ``counts`` as often as they are there; how often that was."""
-    needs = Counter(items)
-    times = min(int(counts[length]) // n for length, n in needs.items())
-    for length, n in needs.items():
-        counts[length] -= times * n
-    return times
+    sums, of_several = 1, 0
+    for length in filling:
+        of_several |= (sums & ~1) << length
+        sums |= sums << length
+    larger = sums << 1 if waste else 0
+    for _ in range(waste - 1):
+        larger |= larger << 1
+    used_up = sum(1 << length for length, n in Counter(filling).items() if counts[length] == n)
+    return (of_several | larger) & lengths & ~used_up != 0
+
+
+def fillings(counts: np.ndarray, room: int, most_waste: int) -> Iterator[tuple[tuple[int, ...], int]]:
+    """All ways to fill ``room`` with pieces that ``counts`` has, and their waste, least waste first."""
+    lengths = np.flatnonzero(counts[: room + 1]).tolist()
+    pieces = [min(int(counts[length]), room // length) for length in lengths]
+    # Bit n of sums[k] says whether pieces of the k smallest lengths can add up to n.
+    sums, within = [1], (1 << (room + 1)) - 1
+    for length, left in zip(lengths, pieces):
+        bits, together = sums[-1], 1
+        while left:
+            n = min(together, left)
+            bits |= (bits << (n * length)) & within
+            left, together = left - n, 2 * together
+        sums.append(bits)
+
+    def exactly(total: int, k: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+            return
+        k = min(k, bisect_right(lengths, total))
+        while sums[k] >> total & 1:
+            k -= 1
+            for n in range(min(pieces[k], total // lengths[k]), 0, -1):
+                if sums[k] >> (total - n * lengths[k]) & 1:
+                    for rest in exactly(total - n * lengths[k], k):
+                        yield (lengths[k],) * n + rest
+
+    for waste in range(min(room, most_waste) + 1):
+        for filling in exactly(room - waste, len(lengths)):
+            yield filling, waste
+
+
+def _branches(counts: np.ndarray, size: int, slack: int, last: tuple[int, ...]) -> Iterator[tuple[tuple[int, ...], int]]:
+    """Sequences that hold the largest piece, and how often each is made, the most first.
+
+    ``slack`` is the waste that the rest of the plan may have.  Dominated sequences
+    and ``last``, which was made just before, are made 0 times.
+    """
+    largest = int(np.flatnonzero(counts)[-1])
+    without = counts.copy()
+    without[largest] -= 1
+    lengths = sum(1 << length for length in np.flatnonzero(without).tolist())
+    for filling, waste in fillings(without, size - largest, slack):
+        items = (largest, *filling)
+        if items == last or _dominated(filling, waste, without, lengths):
+            yield items, 0
+            continue
+        times = min(int(counts[length]) // n for length, n in Counter(items).items())
+        for n in range(min(times, slack // waste) if waste else times, 0, -1):
+            yield items, n
 
 
 def best_fit(counts: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:
@@ -181,29 +212,47 @@ def plan_sequences(counts: np.ndarray, size: int, most_branches: int = MOST_BRAN
     """Which lengths share a sequence, and how many such sequences: a plan for all pieces.
 
     ``counts[n]`` is the number of pieces of length n.  Optimal if the search ends
-    within ``most_branches``, or if the plan needs no more sequences than tokens force.
+    within ``most_branches``, or if the plan needs no more sequences than tokens
+    force; otherwise the best plan found, never worse than best fit.
     """
     lengths = np.arange(len(counts))
     best = best_fit(counts, size)
     fewest, least = sum(n for _, n in best), -(-int(counts @ lengths) // size)
-    open_nodes = [(counts, 0, None)]
-    while open_nodes and fewest > least and most_branches:
+    if fewest == least:
+        return best
+
+    def node(counts: np.ndarray, used: int, last: tuple[int, ...]) -> list:
+        state = (counts, size, (fewest - 1 - used) * size - int(counts @ lengths), last)
+        return [state, used, 0, _branches(*state)]
+
+    nodes, path = [node(counts, 0, ())], []
+    while nodes and fewest > least and most_branches:
         most_branches -= 1
-        counts, used, path = open_nodes.pop()
-        if not counts.any():
-            best, fewest = [], used
-            while path:
-                step, path = path
-                best.append(step)
+        state, used, tried, branches = nodes[-1]
+        if branches is None:
+            branches = nodes[-1][3] = islice(_branches(*state), tried, None)
+        step = next(branches, None)
+        if step is None:
+            nodes.pop()
+            del path[-1:]
+            continue
+        nodes[-1][2] += 1
+        (items, times), rest = step, state[0].copy()
+        if not times:
+            continue
+        for length, n in Counter(items).items():
+            rest[length] -= times * n
+        used += times
+        if used - (-int(rest @ lengths) // size) >= fewest:
+            continue
+        if not rest.any():
+            best, fewest = [*path, step], used
             continue
-        largest = int(np.flatnonzero(counts)[-1])
-        without = counts.copy()
-        without[largest] -= 1
-        for filling in reversed(fillings(without, size - largest)):
-            rest = counts.copy()
-            times = _apply(rest, (largest, *filling))
-            if used + times - (-int(rest @ lengths) // size) < fewest:
-                open_nodes.append((rest, used + times, (((largest, *filling), times), path)))
+        path.append(step)
+        nodes.append(node(rest, used, items))
+        # Branches far up take much memory and are seldom gone back to; they are then made again.
+        if len(nodes) > OPEN_NODES:
+            nodes[-OPEN_NODES - 1][3] = None
     return best
 
 

@@ -135,6 +135,19 @@ def test_search_beats_best_fit():
     assert sum(n for _, n in sequence_packing.plan_sequences(counts, 100)) == 2
 
 
+@pytest.mark.parametrize("times", [1, 1000])
+def test_search_finds_sequences_without_waste(times):
+    counts = np.zeros(2049, np.int64)
+    counts[[1044, 552, 532, 512, 472]] = np.array([6, 6, 6, 4, 12]) * times
+    plan = sequence_packing.plan_sequences(counts, 2048)
+    assert sum(n for _, n in plan) == 10 * times
+    packed = np.zeros_like(counts)
+    for items, n in plan:
+        assert sum(items) <= 2048
+        np.add.at(packed, list(items), n)
+    assert (packed == counts).all()
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(4)
     good = [prose(k, 120) for k in range(300)]
