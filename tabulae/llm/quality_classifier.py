@@ -135,23 +135,40 @@ def estimate_accuracies(cast: np.ndarray, counts: np.ndarray, rounds: int = 100)
     return good
 
 
+def drawn_of_each(texts: np.ndarray, most: int) -> np.ndarray:
+    """Share to draw of each kind of ``texts``: small kinds whole, as many as still fit of each other one."""
+    shares, left = np.ones(len(texts)), float(most)
+    order = np.argsort(texts, kind="stable")
+    for k, kind in enumerate(order):
+        shares[kind] = min(1.0, left / (len(order) - k) / texts[kind])
+        left -= shares[kind] * texts[kind]
+    return shares
+
+
 def train_scorer(docs: DataFrame, training_texts: int = TRAINING_TEXTS) -> tuple[np.ndarray, float]:
     """Weights and intercept of the linear scorer fitted to all labellers' opinions of ``docs``.
 
-    Without texts of both kinds the scorer finds every text good (or bad).
+    It is fitted on different texts of every combination of votes, so rare faults
+    are in it however large the corpus is; weights restore how common each
+    combination is.  Without texts of both kinds the scorer finds every text good
+    (or bad).
     """
     spark = docs.sparkSession
     coded = stored(in_small_batches(docs).select(vote_code("text").alias("code"), F.xxhash64("text").alias("draw")).where("code is not null"), "votes")
-    seen = coded.groupBy("code").count().toPandas()  # at most 3 ** labellers rows
+    different = coded.groupBy("code", "draw").count()
+    seen = different.groupBy("code").agg(F.sum("count").alias("count"), F.count("*").alias("texts")).orderBy("code").toPandas()  # at most 3 ** labellers rows
     codes, counts = seen["code"].to_numpy(np.int64), seen["count"].to_numpy(float)
     cast = codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3 - 1
     good = estimate_accuracies(cast, counts)
     # Draw texts by their hash, so that a lost task draws the same again.
-    share = min(1.0, training_texts / max(counts.sum(), 1))
-    drawn = docs.where(F.xxhash64("text") <= int(-(1 << 63) + share * ((1 << 64) - 1025))).where("text is not null")
-    opinions = spark.createDataFrame([(int(c), float(p)) for c, p in zip(codes, good)], "code int, good double")
-    rows = drawn.select(vote_code("text").alias("code"), feature_array("text").alias("features")).join(F.broadcast(opinions), "code")
-    rows = stored(rows.select(F.round("good").alias("label"), F.abs(2 * F.col("good") - 1).alias("weight"), "features"), "training_texts")
+    texts = seen["texts"].to_numpy(float)
+    shares = drawn_of_each(texts, training_texts)
+    last = [int(-(1 << 63) + share * ((1 << 64) - 1025)) for share in shares]
+    weights = np.abs(2 * good - 1) * counts / (texts * shares)
+    opinions = spark.createDataFrame([(int(c), float(g > 0.5), float(w), x) for c, g, w, x in zip(codes, good, weights, last)], "code int, label double, weight double, last bigint")
+    drawn = coded.join(F.broadcast(opinions), "code").where("draw <= last").select("draw", "label", "weight").dropDuplicates(["draw"])
+    rows = docs.where("text is not null").withColumn("draw", F.xxhash64("text")).join(F.broadcast(drawn), "draw").dropDuplicates(["draw"])
+    rows = stored(rows.select("label", "weight", feature_array("text").alias("features")), "training_texts")
     kinds = [r.label for r in rows.select("label").distinct().collect()]
     if len(kinds) < 2:
         return np.zeros(HASHED + len(LABELLERS)), 10.0 if kinds != [0.0] else -10.0

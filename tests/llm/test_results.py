@@ -157,6 +157,14 @@ def test_classifier_on_held_out_texts(spark):
     assert np.mean([not r.accepted for r in rows if r.doc_id >= 300]) > 0.9
 
 
+def test_few_bad_texts_among_many_are_rejected(spark):
+    bad = [" ".join(w + "$$$" for w in prose(k, 80).split()) for k in range(3)]
+    texts = [prose(k, 60) for k in range(10, 1500)] + [prose(5, 60)] * 500 + bad
+    rows = quality_classifier.with_quality(documents(spark, texts), training_texts=100).collect()
+    assert not any(r.accepted for r in rows if r.text in bad)
+    assert np.mean([r.accepted for r in rows if r.text not in bad]) > 0.97
+
+
 def test_labeller_accuracies_are_found():
     rng = np.random.default_rng(3)
     good = rng.random(20_000) < 0.8
