@@ -1,13 +1,15 @@
 """Secrets in texts: known forms, and strings that look random to character models.
 
-Two Markov models over pairs of neighbouring characters are counted over the
-whole corpus: one from values that the known forms caught, one from long words
-made of letters only.  A long string is a secret when the first explains it so
+Two Markov models over pairs of neighbouring characters are compared: one of
+random strings over the alphabets that keys are written in, one of all words and
+identifiers of the corpus.  A string is a secret when the first explains it so
 much better than the second that their log-likelihood ratio passes a threshold.
 """
 
 from __future__ import annotations
 
+from string import ascii_letters, ascii_uppercase, digits
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +21,14 @@ ASSIGNED = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 #: Runs of the stated characters are taken whole, so a least length can stand in the pattern.
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEXADECIMAL = r"(?<![0-9a-f])[0-9a-f]{32,}"
-#: Strings that the models judge, and those that teach ordinary writing.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
-ORDINARY = r"^[A-Z]?[a-z]+$"
+#: Strings that the models judge: all but plain words.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?![A-Z]?[a-z]+(?![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{12,}"
+#: Words and identifiers, which teach ordinary writing.
+WORD = r"[A-Za-z0-9+/_-]{2,}"
+#: Words from this length on count once, so that a key in many texts doesn't become ordinary.
+LONG_WORD = 12
+#: Hexadecimal in either case, base32, base62 and both kinds of base64.
+ALPHABETS = (digits + "abcdef", digits + "ABCDEF", ascii_uppercase + "234567", ascii_letters + digits, ascii_letters + digits + "+/", ascii_letters + digits + "-_")
 KINDS = ("assign", "access", "hex", "random")
 #: Natural logarithm of how many times likelier the random model must be.
 LEAST_RATIO = 12.0
@@ -35,17 +42,20 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
     return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("order"), m["end"].alias("end"), m["found"].alias("found")))
 
 
-def _model(scanned: DataFrame) -> np.ndarray:
+def _model(text: Column, docs: DataFrame) -> np.ndarray:
     """Log ratio of both models for each pair of characters, by first * 128 + second."""
-    known = scanned.select(F.explode("known").alias("s")).select(F.lit(1).alias("random"), F.when(F.col("s.order") == 0, F.regexp_extract("s.found", ASSIGNED, 2)).otherwise(F.col("s.found")).alias("value"))
-    ordinary = scanned.select(F.explode("candidates").alias("s")).where(F.col("s.found").rlike(ORDINARY)).select(F.lit(0).alias("random"), F.col("s.found").alias("value"))
-    pairs = known.union(ordinary).where("length(value) > 1").groupBy("random", "value").count()
-    pairs = pairs.select("random", "count", F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda k: F.substring(F.col("value"), k, 2))).alias("pair"))
-    counted = pairs.groupBy("random", "pair").agg(F.sum("count").alias("n")).collect()  # at most 2 * 64 ** 2 rows
-    counts = np.full((2, _CHARACTERS, _CHARACTERS), 0.05)
-    for row in counted:
-        counts[row.random, ord(row.pair[0]), ord(row.pair[1])] += row.n
-    chances = np.log(counts / counts.sum(axis=2, keepdims=True))
+    rest = F.when(text.rlike(ASSIGNED), F.regexp_replace(text, ASSIGNED, " ")).otherwise(text)
+    words = docs.select(F.explode(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0))).alias("word")).groupBy("word").count()
+    words = words.where(~F.col("word").rlike(f"{ACCESS_KEY}|{HEXADECIMAL}")).withColumn("count", F.when(F.length("word") >= LONG_WORD, 1).otherwise(F.col("count")))
+    pairs = words.select("count", F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda k: F.substring("word", k, 2))).alias("pair"))
+    ordinary = np.zeros((_CHARACTERS, _CHARACTERS))
+    for row in pairs.groupBy("pair").agg(F.sum("count").alias("n")).collect():  # at most 66 ** 2 rows
+        ordinary[ord(row.pair[0]), ord(row.pair[1])] = row.n
+    random = np.zeros_like(ordinary)
+    for alphabet in ALPHABETS:
+        places = [ord(c) for c in alphabet]
+        random[np.ix_(places, places)] += 1e6 / len(alphabet) ** 2
+    chances = [np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)) for counts in (ordinary, random)]
     return (chances[1] - chances[0]).ravel()
 
 
@@ -66,11 +76,11 @@ def find_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame
     assigned = F.filter(_spans(text, ASSIGNED, "assign"), lambda s: F.length(F.regexp_extract(s["found"], ASSIGNED, 2)) >= 8)
     known = F.array_sort(F.concat(assigned, _spans(text, ACCESS_KEY, "access"), _spans(text, HEXADECIMAL, "hex")))
     scanned = stored(docs.select("doc_id", known.alias("known"), _spans(text, CANDIDATE, "random").alias("candidates")), "possible_secrets")
-    model = F.lit(_model(scanned))
+    model = F.lit(_model(text, docs))
 
     def looks_random(s: Column) -> Column:
         inside = F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        return ~s["found"].rlike(ORDINARY) & ~inside & (_log_ratio(s["found"], model) >= least_ratio)
+        return ~inside & (_log_ratio(s["found"], model) >= least_ratio)
 
     def places(spans: Column | str) -> Column:
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end")))

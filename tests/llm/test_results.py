@@ -246,6 +246,17 @@ def test_secrets(spark):
     assert rows[302].spans == "random:6:46" and rows[303].spans == ""
 
 
+def test_keys_of_all_alphabets_without_known_forms(spark):
+    # Made-up keys; none was ever valid.
+    rng = random.Random(3)
+    keys = ["".join(rng.choices(alphabet, k=n)) for alphabet in secret_scan.ALPHABETS[2:] for n in (24, 40)]
+    plain = ["read_the_long_column_name", "/usr/local/lib/python", "well-known-and-tested", "2024-01-31-12-30-59"]
+    names = " ".join(f"{c}abator" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    texts = [f"{prose(k, 60)} {names} read the_column name /usr/lib/local/python 2023-12-24 15-30 well-known long and tested" for k in range(100)]
+    rows = secret_scan.find_secrets(documents(spark, texts + [f"see {k} here" for k in keys + plain])).orderBy("doc_id").select(secret_scan.written("spans").alias("spans")).collect()
+    assert [r.spans for r in rows[100:]] == [f"random:4:{4 + len(k)}" for k in keys] + [""] * len(plain)
+
+
 def test_rule_counts(spark):
     text = "a b c a b c a b\n\n$x |y\n$x |y\n  \n" + prose(3, 60)
     row = quality_rules.apply_rules(documents(spark, [text]), spark.createDataFrame([(0, 1)], "doc_id bigint, quality int")).first()
