@@ -23,8 +23,11 @@ from .conftest import assert_same_rows, data_folder, duck, rows_of
         (ch.employee_department_move, ch.EMPLOYEE_DEPARTMENT_MOVE_SQL),
         (ch.employee_delete_by_id, ch.EMPLOYEE_DELETE_BY_ID_SQL),
         (ch.employee_delete_department, ch.EMPLOYEE_DELETE_DEPARTMENT_SQL),
+        (ch.employee_versioned_changes, ch.EMPLOYEE_VERSIONED_CHANGES_SQL),
+        (ch.employee_bulk_hire, ch.EMPLOYEE_BULK_HIRE_SQL),
+        (ch.employee_history, ch.EMPLOYEE_HISTORY_SQL),
     ],
-    ids=["lesson_changes", "change_merge", "truncate", "insert", "raise", "move", "delete_id", "delete_dept"],
+    ids=["lesson_changes", "change_merge", "truncate", "insert", "raise", "move", "delete_id", "delete_dept", "versions", "bulk_hire", "history"],
 )
 def test_matches_sql(spark, dataset, query, sql):
     folder = data_folder(dataset)
@@ -79,3 +82,10 @@ def test_delete_all_needs_confirm(spark):
         ch.truncate_employees(spark, data_folder("sf0.001"))
     emptied = delete_all(df, confirm=True)
     assert emptied.count() == 0 and emptied.schema == df.schema
+
+
+def test_open_states_of_the_history_are_the_merged_table(spark):
+    folder = data_folder("odd")
+    merged = rows_of(ch.employee_change_merge(spark, folder))
+    history = ch.employee_history(spark, folder)
+    assert_same_rows(rows_of(history.where("valid_to IS NULL").drop("valid_from", "valid_to")), merged)
