@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.llm import decontamination, license_scan, line_dedup, near_duplicates, quality_classifier, quality_rules, repeated_spans, secret_scan, sequence_packing
+from tabulae.llm import decontamination, license_scan, line_dedup, near_duplicates, quality_classifier, quality_rules, repeated_spans, secret_scan, sequence_packing, source_mix
 from tabulae.sources.tables import read_table
 
 
@@ -81,3 +81,9 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
         joined(F.concat("places.label", "detections.label")).alias("labels"),
         F.coalesce(F.array_max("detections.score"), F.when(F.size("places") > 0, 0.5), F.lit(0.0)).alias("score"),
     )
+
+
+def documents_mixed_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs sources 5, 2 and 1 in turn and repeats none more than twice."""
+    mix = source_mix.with_copies(read_table(spark, folder, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
