@@ -8,6 +8,8 @@ passes through Python and the outer scan can still be pruned.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,3 +48,16 @@ def rows_of_top_group(df: DataFrame, key: str, value: str) -> DataFrame:
         .scalar()
     )
     return df.where(F.col(key) == winner)
+
+
+def first_known(df: DataFrame, keys: Sequence[str], values: Sequence[str], order: str) -> DataFrame:
+    """One row per key: each value as the non-NULL one that comes first by ``order``, NULL if there is none.
+
+    The boolean ``conflicting`` says whether any value has two different non-NULL
+    forms.  Keys with a NULL part are left out.  Every value is folded on its own,
+    so tasks send one row per key however many rows it has.
+    """
+    known = df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
+    firsts = [F.min_by(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(v) for v in values]
+    differs = [F.coalesce(F.min(v) != F.max(v), F.lit(False)) for v in values]
+    return known.groupBy(*keys).agg(*firsts, reduce(or_, differs).alias("conflicting"))

@@ -367,3 +367,65 @@ SELECT seller_id, count(*) / (SELECT count(*) FROM order_lines WHERE seller_id I
 FROM order_lines WHERE seller_id IS NOT NULL GROUP BY seller_id
 HAVING count(*) / (SELECT count(*) FROM order_lines WHERE seller_id IS NOT NULL) >= 0.01
 """
+
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: items, revenue, cancellations, days from approval to carrier, and how often limits were missed.
+
+    Means and shares cover the item rows where both times are known.
+    """
+    approved, shipped, limit = F.col("order_approved_at"), F.col("order_delivered_carrier_date"), F.col("shipping_limit_date")
+    delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    columns = ["seller_id", "price", "order_status", "order_approved_at", "order_delivered_carrier_date", "shipping_limit_date", "order_delivered_customer_date", "order_estimated_delivery_date"]
+    items = item_rows(_orders(spark, folder).where("seller_id IS NOT NULL"), *columns)
+    return items.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("price").alias("revenue"),
+        F.avg(F.coalesce(normalised_status(F.col("order_status")) == "canceled", F.lit(False)).cast("double")).alias("canceled_share"),
+        F.avg(days_between(shipped, approved)).alias("handling_days"),
+        F.avg((shipped > limit).cast("double")).alias("late_shipping_share"),
+        F.avg((delivered > estimated).cast("double")).alias("late_delivery_share"),
+    )
+
+
+SELLER_SCORECARD_SQL = f"""
+SELECT seller_id, count(*) AS items, sum(price) AS revenue,
+       avg((lower(trim(order_status)) = 'canceled')::INT) AS canceled_share,
+       avg(epoch_us(order_delivered_carrier_date - order_approved_at) / 86400e6) AS handling_days,
+       avg((order_delivered_carrier_date > shipping_limit_date)::INT) AS late_shipping_share,
+       avg((order_delivered_customer_date > order_estimated_delivery_date)::INT) AS late_delivery_share
+FROM {ITEM_ROWS_SQL} WHERE seller_id IS NOT NULL GROUP BY 1
+"""
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each month of first purchase buy again, by months since then.
+
+    A customer is folded to the set of months with a purchase, so one who buys
+    all the time is one short row like any other.
+    """
+    bought = F.col("order_purchase_timestamp")
+    month = F.year(bought) * 12 + F.month(bought) - 1
+    months = (
+        _orders(spark, folder)
+        .where(F.col("customer_unique_id").isNotNull() & bought.isNotNull())
+        .groupBy("customer_unique_id")
+        .agg(F.min(month).alias("cohort"), F.collect_set(month).alias("months"))
+    )
+    seen = months.select("cohort", F.explode("months").alias("month")).groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("customers"))
+    # One row for each pair of months; everyone in a cohort bought in its first month.
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))).over(Window.partitionBy("cohort"))
+    name = F.date_format(F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)), "yyyy-MM")
+    return seen.select(name.alias("cohort_month"), (F.col("month") - F.col("cohort")).alias("months_since"), "customers", (F.col("customers") / size).alias("share"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH p AS (
+  SELECT DISTINCT customer_unique_id, date_trunc('month', order_purchase_timestamp) AS month
+  FROM order_lines WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+c AS (SELECT customer_unique_id, min(month) AS cohort FROM p GROUP BY 1),
+s AS (SELECT cohort, count(*) AS size FROM c GROUP BY 1)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, date_diff('month', cohort, month) AS months_since,
+       count(*) AS customers, count(*) / any_value(size) AS share
+FROM p JOIN c USING (customer_unique_id) JOIN s USING (cohort) GROUP BY cohort, month
+"""

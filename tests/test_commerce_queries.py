@@ -7,6 +7,7 @@ import pytest
 
 from tabulae.plans import commerce_audit as audit
 from tabulae.plans import commerce_reports as rep
+from tabulae.plans import order_tables as tables
 
 from .conftest import assert_same_rows, data_folder, duck, rows_of
 
@@ -29,6 +30,12 @@ CASES = [
     (rep.order_lifecycle_violations, rep.ORDER_LIFECYCLE_VIOLATIONS_SQL),
     (rep.late_arriving_rows, rep.LATE_ARRIVING_ROWS_SQL),
     (rep.frequent_sellers, rep.FREQUENT_SELLERS_SQL),
+    (rep.seller_scorecard, rep.SELLER_SCORECARD_SQL),
+    (rep.customer_cohort_retention, rep.CUSTOMER_COHORT_RETENTION_SQL),
+    (tables.order_tables_split, tables.ORDER_TABLES_SPLIT_SQL),
+    (tables.order_table_repair, tables.ORDER_TABLE_REPAIR_SQL),
+    (tables.order_payment_reconciliation, tables.ORDER_PAYMENT_RECONCILIATION_SQL),
+    (tables.order_backlog_by_day, tables.ORDER_BACKLOG_BY_DAY_SQL),
 ]
 
 
