@@ -11,9 +11,8 @@ the first to beat.
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
-from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,61 +38,50 @@ MOST_BRANCHES = 20_000
 OPEN_NODES = 64
 #: Pieces of one length that are numbered together.
 NUMBERED_TOGETHER = 50_000
-#: Words whose tokens a Python process remembers.
-KNOWN_WORDS = 300_000
 
-#: A space that doesn't simply part two words.
-_ODD_SPACE = re.compile(r"\s | \s|^ | $")
-_WORD_GAP = re.compile(r"(?<=\S)(?= \S)")
+#: How byte-level BPE cuts a text before it joins bytes.
+_CUTS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-class _Known(dict):
-    """Token bytes of words seen before; ``before`` is put in front of a new word."""
+def _byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in a vocabulary file: printable ones for themselves, others from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
-    def __init__(self, tokenizer: Tokenizer, before: str):
-        self.tokenizer, self.before = tokenizer, before
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = found = array("I", self.tokenizer.encode(self.before + word, add_special_tokens=False).ids).tobytes()
-        return found
-
-
-class WordwiseEncoder:
-    """Token ids of texts, for tokenizers that never join a word with the single space after it.
+@lru_cache(maxsize=1)
+def byte_encoder(definition: str) -> tiktoken.Encoding:
+    """Encoder for the byte-level BPE that a ``tokenizers`` file defines, giving the same ids several times faster.
 
-    Byte-level BPE is one: its splits put a single space in front of the next
-    word.  Each such word is tokenised once and remembered.
+    Vocabularies qualify whose ids follow the order in which pairs are joined.
     """
+    tokenizer = json.loads(definition)
+    model, special = tokenizer["model"], {t["content"]: t["id"] for t in tokenizer.get("added_tokens", [])}
+    joined = [model["vocab"]["".join(pair) if isinstance(pair, list) else pair.replace(" ", "")] for pair in model["merges"]]
+    if (tokenizer.get("pre_tokenizer") or {}).get("type") != "ByteLevel" or joined != sorted(joined):
+        raise ValueError("only byte-level BPE with ids in the order of its merges can be used")
+    byte = _byte_characters()
+    ranks = {bytes(byte[c] for c in token): number for token, number in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("bytes", pat_str=_CUTS, mergeable_ranks=ranks, special_tokens=special)
 
-    def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self.first, self.later = _Known(tokenizer, ""), _Known(tokenizer, " ")
 
-    def __call__(self, text: str) -> np.ndarray:
-        if _ODD_SPACE.search(text):
-            parts = map(self.first.__getitem__, _WORD_GAP.split(text))
-        else:
-            first, *rest = text.split(" ")
-            parts = [self.first[first], *map(self.later.__getitem__, rest)]
-        return np.frombuffer(b"".join(parts), np.uint32)
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordwiseEncoder:
-    return WordwiseEncoder(definition)
+def token_ids(text: str, definition: str) -> list[int]:
+    """The text's ids; special tokens written in it count as such."""
+    try:
+        return byte_encoder(definition).encode(text, allowed_special="all")
+    except ValueError:  # white space of hundreds of thousands of characters without a break
+        return Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
 
 
 PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], definition: Broadcast, size: int) -> Iterator[pa.RecordBatch]:
-    encode = _encoder(definition.value)
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.append(encode(text.as_py() or ""), END_OF_TEXT).astype("<u4")
+            ids = np.array([*token_ids(text.as_py() or "", definition.value), END_OF_TEXT], "<u4")
             cuts = [0, *range(len(ids) % size or size, len(ids) + 1, size)] if len(ids) > size else [0, len(ids)]
             rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         doc_ids, numbers, starts, lengths, sums = zip(*rows) if rows else ((),) * 5

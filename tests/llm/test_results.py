@@ -7,11 +7,13 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tabulae.llm import (
     chat_format, decontamination, license_scan, line_dedup, near_duplicates, quality_classifier, quality_rules, repeated_spans, secret_scan, sequence_packing,
@@ -111,11 +113,22 @@ def test_contamination_by_brute_force(spark):
     assert decontamination.original_spans("x É-b! c", [1, 2]) == [(2, 5)]
 
 
+def test_ids_and_pieces_are_those_of_the_plain_tokenizer(spark):
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(tokenizer_file)
+    texts = ["", " ", "  a b", " a  b \n c\n\nd ", "it's 3.5  ", "a\tb \r\n q", "x <|endoftext|> y\u3000 z ", "漢字かな" * 90, " " * 1_000_000 + "b", "ab" * 300_000, prose(4, 900)]
+    found = collections.defaultdict(dict)
+    for r in sequence_packing.pack_documents(documents(spark, texts), tokenizer_file, 128).collect():
+        found[r.doc_id][r.piece] = (r.start, r.length, r.ids_crc32)
+    for doc, text in enumerate(texts):
+        ids = np.array(plain.encode(text, add_special_tokens=False).ids + [0], "<u4")
+        cuts = [0, *range(len(ids) % 128 or 128, len(ids) + 1, 128)] if len(ids) > 128 else [0, len(ids)]
+        assert found[doc] == {k: (a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))}
+
+
 def test_packing_is_whole_and_tight(spark):
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encode = sequence_packing.WordwiseEncoder(open(tokenizer_file, encoding="utf-8").read())
-    for text in ("", " ", "  a b", " a  b \n c\n\nd ", "it's 3.5  ", "a\tb \r\n q"):
-        assert list(encode(text)) == encode.first.tokenizer.encode(text, add_special_tokens=False).ids
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = sequence_packing.pack_documents(documents(spark, [prose(k, k * 7 % 90) for k in range(120)]), tokenizer_file, 128).collect()
     sequences = collections.defaultdict(list)
     for r in rows:
