@@ -168,8 +168,8 @@ def _without(text: Column, gone: Column) -> Column:
             rest.append("\n".join(x for k, x in enumerate(text.as_py().split("\n")) if k not in drop) if drop else None)
         return pa.array(rest, pa.string())
 
-    # Only texts that lose a line are sent to Python.
-    return F.coalesce(cut(F.when(gone.isNotNull(), text), gone), text)
+    # Only texts that lose a line are sent to Python, and only once, whatever filter follows.
+    return F.coalesce(cut.asNondeterministic()(F.when(gone.isNotNull(), text), gone), text)
 
 
 def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:

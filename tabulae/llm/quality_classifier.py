@@ -105,6 +105,10 @@ def vote_code(column: pa.Array) -> pa.Array:
     return pa.array(codes.astype(np.int32), mask=np.isnan(found[:, 0]))
 
 
+# Filters on this column then use it as it is; otherwise Spark would compute it for them once more.
+vote_code = vote_code.asNondeterministic()
+
+
 @F.arrow_udf(ArrayType(DoubleType()))
 def feature_array(column: pa.Array) -> pa.Array:
     rows = np.concatenate([np.zeros((0, HASHED + len(LABELLERS))), *_by_slices(column, features)])
@@ -185,7 +189,7 @@ def quality(text: Column, scorer: tuple[np.ndarray, float]) -> Column:
         rows = _by_slices(column, lambda part: np.where(np.isnan(signals(part)[:, 0]), 0, 1 / (1 + np.exp(-(features(part) @ weights + intercept)))))
         return pa.array(np.concatenate([np.zeros(0), *rows]))
 
-    return score(text)
+    return score.asNondeterministic()(text)
 
 
 def with_quality(docs: DataFrame, least: float = 0.5, training_texts: int = TRAINING_TEXTS) -> DataFrame:
