@@ -142,14 +142,20 @@ def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts from both blocks of a row that differ in class and agree on ``least`` slots or more."""
+    """Pairs of texts from both blocks of a row that differ in class and agree on ``least`` slots or more.
+
+    A pair that shares several bands is given in the first of them only.
+    """
     for batch in batches:
-        for blocks in zip(batch.column("texts_a"), batch.column("texts_b")):
+        for band, *blocks in zip(batch.column("band").to_pylist(), batch.column("texts_a"), batch.column("texts_b")):
             nodes, classes, slots = zip(*[(t.values.field("node"), t.values.field("class").to_numpy(zero_copy_only=False), t.values.field("slots").to_pylist()) for t in blocks])
             a, b = (np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1) for rows in slots)
             agreeing = (a[:, None] == b[None]).sum(axis=2) >= least
             i, j = np.nonzero(agreeing & (classes[0][:, None] != classes[1][None]))
-            yield pa.RecordBatch.from_arrays([nodes[0].take(pa.array(i)), nodes[1].take(pa.array(j))], ["a", "b"])
+            of_a, of_b = (t.values.field("bands").flatten().to_numpy().reshape(len(t), -1) for t in blocks)
+            first = (of_a[i] == of_b[j]).argmax(axis=1)
+            here = of_a[i, first] == band
+            yield pa.RecordBatch.from_arrays([nodes[0].take(pa.array(i[here])), nodes[1].take(pa.array(j[here]))], ["a", "b"])
 
 
 def _likely_pairs(named: DataFrame, slots: DataFrame, least: int) -> DataFrame:
@@ -162,12 +168,12 @@ def _likely_pairs(named: DataFrame, slots: DataFrame, least: int) -> DataFrame:
     order = Window.partitionBy("band").orderBy("class", "node")
     placed = named.join(mixed, "band").withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK_TEXTS))
     blocks = placed.join(slots, "node").groupBy("band", "block")
-    blocks = stored(blocks.agg(F.min("class").alias("low"), F.max("class").alias("high"), F.collect_list(F.struct("node", "class", "slots")).alias("texts")), "blocks")
+    blocks = stored(blocks.agg(F.min("class").alias("low"), F.max("class").alias("high"), F.collect_list(F.struct("node", "class", "slots", "bands")).alias("texts")), "blocks")
     a, b = (blocks.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("block", "low", "high")]) for side in "ab")
     pairs = a.join(b, "band").where("block_a <= block_b and low_a <> high_b").select("band", "block_a", "block_b")
     for side in "ab":
         pairs = pairs.join(blocks.select("band", F.col("block").alias(f"block_{side}"), F.col("texts").alias(f"texts_{side}")), ["band", f"block_{side}"])
-    found = pairs.select("texts_a", "texts_b").mapInArrow(partial(_agreeing, least=least), "a string, b string")
+    found = pairs.select("band", "texts_a", "texts_b").mapInArrow(partial(_agreeing, least=least), "a string, b string")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -219,7 +225,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     slots = bands * band_slots
     least = int(slots * similarity - 5 * (slots * similarity * (1 - similarity)) ** 0.5)
     left = named.where(F.col("rank") >= first).select("band", "node", "class")
-    more = _links(_likely_pairs(left, signed.select("node", "slots"), least), texts, similarity)
+    more = _links(_likely_pairs(left, signed.select("node", "slots", "bands"), least), texts, similarity)
     return classes if more.isEmpty() else connected_components(links.union(more))
 
 
