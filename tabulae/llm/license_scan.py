@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulae.llm.word_columns import matches, plain_words
+from tabulae.llm.word_columns import in_blocks, matches, plain_words, with_value
 
 #: Phrases whose places are always reported: words and label.
 PHRASES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
@@ -93,15 +93,33 @@ def _detections(line: Column) -> Column:
     return F.flatten(F.transform(F.filter(table, lambda rule: F.contains(line, rule["keyword"])), found))
 
 
-def _outranked(one: Column, all_found: Column | str) -> Column:
-    """Whether a detection around this one has a higher priority, or the same and more words."""
+_DETECTIONS = "cast(array() as array<struct<start:int,end:int,label:string,priority:int,score:double>>)"
 
-    def outranks(other: Column) -> Column:
-        around = (other["start"] <= one["start"]) & (one["end"] <= other["end"])
-        longer = (other["end"] - other["start"]) > (one["end"] - one["start"])
-        return around & ((other["priority"] > one["priority"]) | ((other["priority"] == one["priority"]) & longer))
 
-    return F.exists(all_found, outranks)
+def _unsuppressed(found: Column) -> Column:
+    """Detections without those inside another of higher priority, or of the same and more words.
+
+    In order of start, longer and more important ones first, whatever lies around a
+    detection comes before it and is still open there.
+    """
+    rank = F.transform(found, lambda d: F.struct(d["start"].alias("start"), (-d["end"]).alias("least_end"), (-d["priority"]).alias("rank"), d.alias("d")))
+    ordered = F.transform(F.array_sort(rank), lambda r: r["d"])
+
+    def step(so_far: Column, one: Column) -> Column:
+        def outranks(other: Column) -> Column:
+            longer = (other["end"] - other["start"]) > (one["end"] - one["start"])
+            return (one["end"] <= other["end"]) & ((other["priority"] > one["priority"]) | ((other["priority"] == one["priority"]) & longer))
+
+        still_open = F.filter(so_far["open"], lambda other: other["end"] > one["start"])
+        kept = F.when(F.exists(so_far["open"], outranks), so_far["kept"]).otherwise(F.concat(so_far["kept"], F.array(one)))
+        return F.struct(F.concat(still_open, F.array(one)).alias("open"), kept.alias("kept"))
+
+    def block_step(so_far: Column, block: Column) -> Column:
+        start = F.struct(so_far["open"].alias("open"), F.expr(_DETECTIONS).alias("kept"))
+        return with_value(F.aggregate(block, start, step), lambda after: F.struct(after["open"].alias("open"), F.concat(so_far["kept"], F.array(after["kept"])).alias("kept")))
+
+    blocks = F.expr(f"named_struct('open', {_DETECTIONS}, 'kept', cast(array() as array<array<struct<start:int,end:int,label:string,priority:int,score:double>>>))")
+    return with_value(ordered, lambda every: F.flatten(F.aggregate(in_blocks(every), blocks, block_step)["kept"]))
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -132,5 +150,4 @@ def find_licences(docs: DataFrame) -> DataFrame:
     places = F.filter(F.transform("line_words", phrase_at), lambda p: p["label"].isNotNull())
     none = F.expr("cast(array() as array<struct<word:bigint,label:string>>)")
     found = lines.select("doc_id", "n_words", F.coalesce(places, none).alias("places"), F.when(F.col("line").isNotNull(), _detections(F.col("line"))).alias("found"))
-    nothing = F.expr("cast(array() as array<struct<start:int,end:int,label:string,priority:int,score:double>>)")
-    return found.select("doc_id", "n_words", "places", F.coalesce(F.filter("found", lambda d: ~_outranked(d, "found")), nothing).alias("detections"))
+    return found.select("doc_id", "n_words", "places", F.coalesce(_unsuppressed(F.col("found")), F.expr(_DETECTIONS)).alias("detections"))

@@ -8,6 +8,7 @@ much better than the second that their log-likelihood ratio passes a threshold.
 
 from __future__ import annotations
 
+from random import Random
 from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulae.llm.stored import stored
-from tabulae.llm.word_columns import matches
+from tabulae.llm.word_columns import character_pairs, matches
 
 ASSIGNED = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Runs of the stated characters are taken whole, so a least length can stand in the pattern.
@@ -42,26 +43,31 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
     return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("order"), m["end"].alias("end"), m["found"].alias("found")))
 
 
+def sample_keys(of_each: int = 2000, length: int = 40, seed: int = 17) -> list[str]:
+    """Strings known to be random, drawn from every alphabet; the corpus's own words are the samples of ordinary ones."""
+    draw = Random(seed)
+    return ["".join(draw.choices(alphabet, k=length)) for alphabet in ALPHABETS for _ in range(of_each)]
+
+
 def _model(text: Column, docs: DataFrame) -> np.ndarray:
     """Log ratio of both models for each pair of characters, by first * 128 + second."""
     rest = F.when(text.rlike(ASSIGNED), F.regexp_replace(text, ASSIGNED, " ")).otherwise(text)
     words = docs.select(F.explode(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0))).alias("word")).groupBy("word").count()
     words = words.where(~F.col("word").rlike(f"{ACCESS_KEY}|{HEXADECIMAL}")).withColumn("count", F.when(F.length("word") >= LONG_WORD, 1).otherwise(F.col("count")))
-    pairs = words.select("count", F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda k: F.substring("word", k, 2))).alias("pair"))
+    pairs = words.select("count", F.explode(character_pairs(F.col("word"))).alias("pair"))
     ordinary = np.zeros((_CHARACTERS, _CHARACTERS))
     for row in pairs.groupBy("pair").agg(F.sum("count").alias("n")).collect():  # at most 66 ** 2 rows
         ordinary[ord(row.pair[0]), ord(row.pair[1])] = row.n
     random = np.zeros_like(ordinary)
-    for alphabet in ALPHABETS:
-        places = [ord(c) for c in alphabet]
-        random[np.ix_(places, places)] += 1e6 / len(alphabet) ** 2
+    for key in sample_keys():
+        codes = np.frombuffer(key.encode(), np.uint8)
+        np.add.at(random, (codes[:-1], codes[1:]), 1)
     chances = [np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)) for counts in (ordinary, random)]
     return (chances[1] - chances[0]).ravel()
 
 
 def _log_ratio(value: Column, model: Column) -> Column:
-    places = F.sequence(F.lit(1), F.length(value) - 1)
-    return F.aggregate(places, F.lit(0.0), lambda total, k: total + F.get(model, F.ascii(F.substring(value, k, 1)) * _CHARACTERS + F.ascii(F.substring(value, k + 1, 1))))
+    return F.aggregate(character_pairs(value), F.lit(0.0), lambda total, pair: total + F.get(model, F.ascii(pair) * _CHARACTERS + F.ascii(F.substring(pair, 2, 1))))
 
 
 def find_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
