@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +34,11 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_SLOTS = 5
 EMPTY_SLOT = 0xFFFFFFFF
-#: Texts whose signatures are compared with as many others at once.
-BLOCK_TEXTS = 256
+#: At most so many texts, and so many bytes of them, are compared with as many others at once.
+BLOCK_TEXTS = 512
+BLOCK_BYTES = 4 << 20
+#: Each group's most central texts, which are compared with all others of the group first.
+HUBS = 3
 
 
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,13 +107,16 @@ def _band_batches(batches: Iterator[pa.RecordBatch], bands: int, band_slots: int
         listed = pa.ListArray.from_arrays(ends, pa.array(key[worded].view(np.int64).ravel()))
         # One byte of each slot is enough to count how many agree.
         low_bytes = pa.array([row.tobytes() for row in flat.astype(np.uint8)], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("node"), listed, low_bytes], ["node", "bands", "slots"])
+        yield pa.RecordBatch.from_arrays([batch.column("node"), listed, low_bytes, pc.binary_length(column).cast(pa.int64())], ["node", "bands", "slots", "size"])
 
 
 def alike(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], least: float) -> bool:
     """Whether the share of common shingles, or their weighted similarity, is ``least`` or more."""
     shared = len(np.intersect1d(a[0], b[0], assume_unique=True))
-    return shared > 0 and (shared >= least * (len(a[0]) + len(b[0]) - shared) or probability_jaccard(a, b) >= least)
+    if shared == 0 or shared >= least * (len(a[0]) + len(b[0]) - shared):
+        return shared > 0
+    # Where nothing repeats, both measures are the same.
+    return bool((a[1] > 1).any() or (b[1] > 1).any()) and probability_jaccard(a, b) >= least
 
 
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -142,39 +149,81 @@ def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts from both blocks of a row that differ in class and agree on ``least`` slots or more.
+    """The texts of both blocks that agree with one of the other block, in another class, on ``least`` slots or more.
 
-    A pair that shares several bands is given in the first of them only.
+    A text of block a brings the others it agrees with as bits, by their place.  A
+    pair that shares several bands counts in the first of them only.
     """
     for batch in batches:
-        for band, *blocks in zip(batch.column("band").to_pylist(), batch.column("texts_a"), batch.column("texts_b")):
-            nodes, classes, slots = zip(*[(t.values.field("node"), t.values.field("class").to_numpy(zero_copy_only=False), t.values.field("slots").to_pylist()) for t in blocks])
-            a, b = (np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1) for rows in slots)
-            agreeing = (a[:, None] == b[None]).sum(axis=2) >= least
-            i, j = np.nonzero(agreeing & (classes[0][:, None] != classes[1][None]))
-            of_a, of_b = (t.values.field("bands").flatten().to_numpy().reshape(len(t), -1) for t in blocks)
-            first = (of_a[i] == of_b[j]).argmax(axis=1)
-            here = of_a[i, first] == band
-            yield pa.RecordBatch.from_arrays([nodes[0].take(pa.array(i[here])), nodes[1].take(pa.array(j[here]))], ["a", "b"])
-
-
-def _likely_pairs(named: DataFrame, slots: DataFrame, least: int) -> DataFrame:
-    """All pairs (a, b) within the bands of ``named`` (band, node, class) that differ in class and agree on ``least`` slots.
-
-    Each band's texts are put in blocks by class, and signatures are compared
-    block by block, so neither rows nor texts multiply with a group's size.
+        keys = zip(*[batch.column(name).to_pylist() for name in ("band", "block_a", "block_b")])
+        for (band, block_a, block_b), *blocks in zip(keys, batch.column("texts_a"), batch.column("texts_b")):
+            nodes, classes, slots, bands = zip(*[[t.values.field(name) for name in ("node", "class", "slots", "bands")] for t in blocks])
+            a, b = (np.frombuffer(b"".join(rows.to_pylist()), np.uint8).reshape(len(rows), -1) for rows in slots)
+            names = [c.to_numpy(zero_copy_only=False) for c in classes]
+            agree = ((a[:, None] == b[None]).sum(axis=2) >= least) & (names[0][:, None] != names[1][None])
+            i, j = np.nonzero(np.triu(agree) if block_a == block_b else agree)
+            of_a, of_b = (t.flatten().to_numpy().reshape(len(t), -1) for t in bands)
+            here = of_a[i, (of_a[i] == of_b[j]).argmax(axis=1)] == band
+            (left, i), (right, j) = (np.unique(k[here], return_inverse=True) for k in (i, j))
+            bits = np.zeros((len(left), len(right)), bool)
+            bits[i, j] = True
+            rows = [row.tobytes() for row in np.packbits(bits, axis=1)]
+            for side, chosen, agreeing in ((0, left, rows), (1, right, [None] * len(right))):
+                n, taken = len(chosen), pa.array(chosen)
+                same = [pa.array([value] * n, kind) for value, kind in ((band, pa.int64()), (block_a, pa.int64()), (block_b, pa.int64()), (side, pa.int32()))]
+                columns = [*same, pa.array(np.arange(n), pa.int32()), nodes[side].take(taken), classes[side].take(taken), pa.array(agreeing, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["band", "block_a", "block_b", "side", "place", "node", "class", "agreeing"])
+
+
+def _connecting(group: pa.Table, least: float) -> pa.Table:
+    """Links between the texts of two blocks, enough to connect all classes that similar texts connect."""
+    group = group.sort_by([("side", "ascending"), ("place", "ascending")]).combine_chunks()
+    text, shingle, weight = _weighted(group["text"].combine_chunks())
+    cuts = np.searchsorted(text, np.arange(group.num_rows + 1))
+    sets = [(shingle[i:j], weight[i:j]) for i, j in zip(cuts, cuts[1:])]
+    nodes, classes = group["node"].to_pylist(), group["class"].to_pylist()
+    rows = [row for row in group["agreeing"].to_pylist() if row is not None]
+    bits = np.unpackbits(np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1), axis=1)
+    joined = {name: name for name in classes}
+
+    def root(name: str) -> str:
+        while joined[name] != name:
+            joined[name] = name = joined[joined[name]]
+        return name
+
+    links = []
+    for i, j in zip(*np.nonzero(bits)):
+        j += len(rows)
+        a, b = root(classes[i]), root(classes[j])
+        if a != b and alike(sets[i], sets[j], least):
+            joined[a] = b
+            links.append((nodes[i], nodes[j]))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.string()), "b": pa.array([b for _, b in links], pa.string())})
+
+
+def _links_in_groups(named: DataFrame, signed: DataFrame, texts: DataFrame, slots: int, least: float) -> DataFrame:
+    """Links (a, b) that connect all classes in the bands of ``named`` (band, node, class) that have similar texts.
+
+    Each band's texts are put in blocks by class, and blocks are compared with each
+    other: first all signatures, then the texts of those that agree on ``slots`` or
+    more.  So a pair never is a row, and a link within what is already connected
+    isn't looked for.  A block holds ``BLOCK_BYTES`` of text, or one longer text.
     """
     mixed = named.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("band")
-    order = Window.partitionBy("band").orderBy("class", "node")
-    placed = named.join(mixed, "band").withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK_TEXTS))
-    blocks = placed.join(slots, "node").groupBy("band", "block")
-    blocks = stored(blocks.agg(F.min("class").alias("low"), F.max("class").alias("high"), F.collect_list(F.struct("node", "class", "slots", "bands")).alias("texts")), "blocks")
+    order = Window.partitionBy("band").orderBy("class", "node").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.col("size") + BLOCK_BYTES // BLOCK_TEXTS).over(order), F.lit(0))
+    placed = named.join(mixed, "band").join(signed, "node").withColumn("block", F.floor(before / BLOCK_BYTES))
+    listed = F.collect_list(F.struct("node", "class", "slots", "bands")).alias("texts")
+    blocks = stored(placed.groupBy("band", "block").agg(F.min("class").alias("low"), F.max("class").alias("high"), listed), "blocks")
     a, b = (blocks.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("block", "low", "high")]) for side in "ab")
     pairs = a.join(b, "band").where("block_a <= block_b and low_a <> high_b").select("band", "block_a", "block_b")
     for side in "ab":
         pairs = pairs.join(blocks.select("band", F.col("block").alias(f"block_{side}"), F.col("texts").alias(f"texts_{side}")), ["band", f"block_{side}"])
-    found = pairs.select("band", "texts_a", "texts_b").mapInArrow(partial(_agreeing, least=least), "a string, b string")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    found = pairs.select("band", "block_a", "block_b", "texts_a", "texts_b").mapInArrow(
+        partial(_agreeing, least=slots), "band bigint, block_a bigint, block_b bigint, side int, place int, node string, class string, agreeing binary"
+    )
+    whole = stored(found, "agreeing").join(texts, "node").groupBy("band", "block_a", "block_b")
+    return stored(whole.applyInArrow(lambda group: _connecting(group, least), "a string, b string"), "verified")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, band_slots: int = BAND_SLOTS) -> DataFrame:
@@ -183,16 +232,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     ``node`` is the text's MD5 digest, so exact copies are one node, however many
     there are.  Comparing all texts of a band's group would take the square of its
     size.  Instead each group's most central text, which the others are likely
-    copies of, is compared with the rest; then the next 2, 4, 8 and so on, always
-    only with texts that are still in another class, until a round links nothing.
-    Of the pairs that are then left in large groups, all whose signatures agree
-    about as often as those of similar texts do are compared too.
+    copies of, is compared with the rest; then the next two with those that are still
+    in another class.  Of all pairs that are then left, those whose signatures agree
+    about as often as those of similar texts do are compared too, block by block.
     """
     texts = docs.where("text is not null").select(F.md5(F.col("text").cast("binary")).alias("node"), "text")
     signed = stored(
-        in_small_batches(texts).mapInArrow(partial(_band_batches, bands=bands, band_slots=band_slots), "node string, bands array<bigint>, slots binary")
+        in_small_batches(texts).mapInArrow(partial(_band_batches, bands=bands, band_slots=band_slots), "node string, bands array<bigint>, slots binary, size bigint")
         .groupBy("node")
-        .agg(F.min("bands").alias("bands"), F.min("slots").alias("slots")),
+        .agg(*[F.min(name).alias(name) for name in ("bands", "slots", "size")]),
         "bands",
     )
     placed = signed.select("node", F.explode("bands").alias("band"))
@@ -210,22 +258,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     hubs = members.where("rank = 1").select("band", F.col("node").alias("a"))
     pairs = members.where("rank > 1").join(hubs, "band").select("a", F.col("node").alias("b")).distinct()
     links = _links(pairs, texts, similarity)
-    classes, first = connected_components(links), 2
-    while True:
-        named = members.join(classes, "node", "left").select("band", "node", "rank", F.coalesce("component", "node").alias("class"))
-        hubs = named.where(F.col("rank").between(first, 2 * first - 1)).select("band", F.col("node").alias("a"), F.col("class").alias("hub_class"))
-        pairs = named.join(hubs, "band").where("class <> hub_class").select("a", F.col("node").alias("b")).distinct()
-        more = _links(pairs, texts, similarity)
-        first *= 2
-        if first > 4 and more.isEmpty():
-            break
-        links = links.union(more)
-        classes = connected_components(links)
+    named = lambda classes: members.join(classes, "node", "left").select("band", "node", "rank", F.coalesce("component", "node").alias("class"))
+    once = named(connected_components(links))
+    hubs = once.where(F.col("rank").between(2, HUBS)).select("band", F.col("node").alias("a"), F.col("class").alias("hub_class"))
+    pairs = once.join(hubs, "band").where("class <> hub_class").select("a", F.col("node").alias("b")).distinct()
+    links = links.union(_links(pairs, texts, similarity))
+    classes = connected_components(links)
     # Similar texts agree on fewer slots than this about once in a million pairs.
     slots = bands * band_slots
     least = int(slots * similarity - 5 * (slots * similarity * (1 - similarity)) ** 0.5)
-    left = named.where(F.col("rank") >= first).select("band", "node", "class")
-    more = _links(_likely_pairs(left, signed.select("node", "slots", "bands"), least), texts, similarity)
+    more = _links_in_groups(named(classes).where(F.col("rank") > HUBS).drop("rank"), signed, texts, least, similarity)
     return classes if more.isEmpty() else connected_components(links.union(more))
 
 
