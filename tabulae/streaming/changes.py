@@ -16,7 +16,6 @@ a new table when many versions have gathered.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tabulae.operators.changes import latest_events
 from tabulae.sources.storage import storage_root
+from tabulae.streaming.sinks import rows_so_far
 
 VERSION = "_version"
 DELETED = "_deleted"
@@ -134,8 +134,4 @@ def start_change_merge(
 
 def merge_report(spark: SparkSession, report: str) -> DataFrame:
     """The per-micro-batch counts recorded by ``start_change_merge``."""
-    try:
-        stored = spark.read.parquet(report)
-    except AnalysisException:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    return stored.select("batch_id", "inserted", "updated", "deleted", "unchanged")
+    return rows_so_far(spark, report, REPORT_SCHEMA).select("batch_id", "inserted", "updated", "deleted", "unchanged")

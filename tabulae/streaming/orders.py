@@ -18,7 +18,6 @@ which keeps that state on local disk instead of the executor heap.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +31,7 @@ from tabulae.sources.schemas import (
     AUDITED_MILESTONE_COLUMNS,
     ORDER_FILE_SCHEMA,
 )
-from tabulae.streaming.sinks import append_batches, latest_rows
+from tabulae.streaming.sinks import append_batches, latest_rows, rows_so_far
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -242,10 +241,7 @@ def start_order_file_ingest(
 
 def appended_rows(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """Rows committed by a streaming file sink (read through its commit log)."""
-    try:
-        return spark.read.schema(schema).parquet(sink)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return rows_so_far(spark, sink, schema, declared=True)
 
 
 def run_to_end(query: StreamingQuery) -> None:

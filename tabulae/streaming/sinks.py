@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 BATCH = "_batch"
+#: Spark's names for a folder that doesn't exist yet, or holds no file yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def append_batches(path: str) -> Callable[[DataFrame, int], None]:
@@ -29,13 +31,25 @@ def append_batches(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def rows_so_far(spark: SparkSession, path: str, schema: T.StructType | str, declared: bool = False) -> DataFrame:
+    """The rows that a stream has written to ``path``; empty with ``schema`` while there are none.
+
+    With ``declared`` they are read as ``schema`` says, else with the columns that the
+    files have.  Any other trouble with the path or its files is raised.
+    """
+    reader = spark.read.schema(schema) if declared else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """Per key, the values of the latest micro-batch; empty with ``schema``
     when no micro-batch has written yet."""
-    try:
-        written = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    written = rows_so_far(spark, path, T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH)).alias("_v")
     return (
