@@ -22,28 +22,43 @@ from tabulae.sources.tables import read_table
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier accepts."""
+    """Documents that the classifier accepts.
+
+    Texts without words, NULL included, go.  Repeated rows stay or go together.
+    """
     return with_quality(docs).where("accepted").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines of earlier ones; those of which no word is left go."""
+    """Documents without lines of earlier ones; those of which no word is left go.
+
+    NULL and empty texts stay as they are.  Repeated rows lose the same lines.
+    """
     rest = without_repeated_lines(docs).where(r"n_lines_removed = 0 or text rlike '[^\\s]'")
     return rest.withColumn("n_chars", F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each class of near duplicates."""
+    """The first document of each class of near duplicates.
+
+    All documents with NULL text stay, one with an empty text, and one of repeated rows.
+    """
     return keep_one_of_each(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark passages."""
+    """Documents without benchmark passages.
+
+    NULL and empty texts have none.  Repeated rows stay or go together.
+    """
     return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of the documents' tokens in training sequences."""
+    """Places of the documents' tokens in training sequences.
+
+    A NULL or empty text is its end mark alone.  Repeated rows are packed as often as they occur.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
