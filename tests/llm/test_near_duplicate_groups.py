@@ -12,7 +12,7 @@ from .corpus import documents
 def _changed(words: list[str], rng: random.Random, places: int) -> list[str]:
     words = list(words)
     for _ in range(places):
-        words[rng.randrange(len(words))] = f"w{rng.random()}"
+        words[rng.randrange(len(words))] = f"w{rng.randrange(10**9)}"
     return words
 
 
@@ -29,11 +29,11 @@ def _components(texts: list[list[str]], least: float) -> list[int]:
 
 
 def test_pairs_within_a_group_are_found_in_every_block(spark, monkeypatch):
-    # Made-up texts: 150 versions of one, most of them too different from each other, and a near copy of every fifth.
+    # Made-up texts: 150 versions of one, most pairs just too different, and a near copy of every fifth.
     rng = random.Random(3)
     base = [f"b{k}" for k in range(400)]
-    versions = [_changed(base, rng, 12) for _ in range(150)]
-    texts = versions + [_changed(version, rng, 4) for version in versions[::5]]
+    versions = [_changed(base, rng, 6) for _ in range(150)]
+    texts = versions + [_changed(version, rng, 2) for version in versions[::5]]
     expected = _components(texts, near_duplicates.SIMILARITY)
     assert 30 < len(set(expected)) < 151
     # Small blocks, so that pairs are spread over many of them.
