@@ -5,6 +5,9 @@ from __future__ import annotations
 import collections
 import random
 
+import numpy as np
+
+from tabulae.plans import recommendations
 from tabulae.plans.recommendations import product_recommendations, suggest_products
 
 from .conftest import data_folder
@@ -48,6 +51,31 @@ def test_few_or_no_purchases(spark):
     assert suggest_products(spark.createDataFrame([], PURCHASES)).rows.count() == 0
 
 
+def test_ranking_takes_whole_batches(spark):
+    """Ranking costs little for each customer only if it handles many at once, not number by number."""
+    result = suggest_products(spark.createDataFrame(_purchases(1, 6), PURCHASES))
+    plan = result.rows._jdf.queryExecution().toString()
+    assert "ArrowEvalPython" in plan and "lambdafunction" not in plan
+
+
+def test_best_products_match_a_plain_ranking(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-2, 3, (300, recommendations.FACTORS)).astype(np.float32)  # small whole numbers: many equal fits
+    tastes = rng.integers(-2, 3, (40, recommendations.FACTORS)).astype(np.float32)
+    products = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "product int, features array<float>").repartition(7)
+    lists = recommendations._listed(products, tastes[:3].astype(float))
+    ranked = lambda taste, among: sorted(among, key=lambda p: (-float(vectors[p] @ taste), p))
+    assert [set(listed.tolist()) for listed, _ in lists] == [set(ranked(t, range(300))[: recommendations.LISTED]) for t in tastes[:3]]
+
+    bought = [[int(p) for p in lists[c % 3][0][: c % 4 * 33]] + [299] for c in range(40)]
+    rows = spark.createDataFrame([(c, t.tolist(), c % 3, bought[c]) for c, t in enumerate(tastes)], "customer int, taste array<float>, nearest int, bought array<int>")
+    best = recommendations._suggested(lists, np.zeros(recommendations.FACTORS), 1.0, 5)
+    for r in rows.select("customer", best("taste", "nearest", "bought").alias("s")).collect():
+        new = set(lists[r.customer % 3][0].tolist()) - set(bought[r.customer])
+        want = ranked(tastes[r.customer], new)[:5]
+        assert [(s["product"], s.score) for s in r.s] == [(p, float(vectors[p] @ tastes[r.customer])) for p in want]
+
+
 def test_order_table(spark):
     rows = product_recommendations(spark, data_folder("sf0.001")).collect()
     assert rows and {r["rank"] for r in rows} == {1, 2, 3, 4, 5}
