@@ -34,6 +34,8 @@ from tabulae.sources.schemas import (
 from tabulae.streaming.sinks import append_batches, latest_rows, rows_so_far
 
 AVAILABLE_NOW = {"availableNow": True}
+#: Bytes of export files taken at once.
+BATCH_SIZE = 1 << 30
 
 AUDIT_NULL_COLUMNS = [*AUDITED_ID_COLUMNS, *AUDITED_AMOUNT_COLUMNS, *AUDITED_MILESTONE_COLUMNS]
 AUDIT_METRICS = [
@@ -210,22 +212,27 @@ def start_order_file_ingest(
     sink: str,
     checkpoint: str,
     schema: T.StructType = ORDER_FILE_SCHEMA,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Ingest export files as they land in ``landing``, each file exactly once.
 
+    A micro-batch takes the oldest waiting files up to ``BATCH_SIZE`` bytes in all, at
+    least one, so that many small files need few micro-batches; or, where given,
+    ``files_per_batch`` files.
+
     Files are parsed like the lenient batch load (declared schema, header
     skipped, bad values NULL).  The source records which files it has taken
     in the checkpoint and the Parquet sink logs its commits, so a restart
     resumes after the last committed file.
     """
+    size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_SIZE}
     rows = (
         spark.readStream.schema(decimals_as_text(schema))
         .options(**CSV_OPTIONS)
         .option("header", "true")
         .option("mode", "PERMISSIVE")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**size)
         .csv(landing)
         .select(*[checked(F.col(f"`{f.name}`"), f).alias(f.name) for f in schema.fields])
     )

@@ -4,6 +4,7 @@ stop and restart between them."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -132,3 +133,17 @@ def test_change_merge_into_empty_table_survives_a_half_written_batch(spark):
     assert {r.name for r in change_stream.live_rows(spark, f"{root}/table").collect()} == {"Ana", "Lia"}
     change_stream.compact(spark, f"{root}/table", f"{root}/compacted")
     assert {r.name for r in change_stream.live_rows(spark, f"{root}/compacted").collect()} == {"Ana", "Lia"}
+
+
+def test_many_small_export_files_need_few_micro_batches(spark):
+    root = tempfile.mkdtemp(prefix="ingest-")
+    schema = spark.createDataFrame([], "id int, price double").schema
+    os.mkdir(f"{root}/landing")
+    for start in (0, 30):
+        for n in range(start, start + 30):  # made-up exports of two rows each
+            with open(f"{root}/landing/export_{n:02}.csv", "w") as file:
+                file.write(f"id,price\n{2 * n},1.5\n{2 * n + 1},oops\n")
+        order_stream.run_to_end(order_stream.start_order_file_ingest(spark, f"{root}/landing", f"{root}/sink", f"{root}/checkpoint", schema))
+    rows = order_stream.appended_rows(spark, f"{root}/sink", schema).collect()
+    assert sorted((r.id, r.price) for r in rows) == [(n, None if n % 2 else 1.5) for n in range(120)]
+    assert len([c for c in os.listdir(f"{root}/checkpoint/commits") if c.isdigit()]) == 2
