@@ -17,9 +17,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """What remains of every document without any passage of 400 bytes that occurs twice."""
-    rest = repeated_spans.without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), keep_first=False)
-    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """What remains of every document without any passage of 400 bytes that occurs twice.
+
+    Passages of 50 words that occur twice are often shorter; n_repeated_words counts their words.
+    """
+    rest = repeated_spans.without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), keep_first=False, passage_words=50)
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "n_repeated_words")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,9 @@ it reaches ``length`` exactly if the two are equal so far.
 
 A passage shorter than ``length`` can be so common that its group fits no task.
 Such groups are divided again by hashes of longer strings, up to ``length``.
+
+Passages can be counted in words as well: a text is then the sequence of its
+words' 32-bit hashes, and goes the same way.
 """
 
 from __future__ import annotations
@@ -33,6 +36,10 @@ GROUP_RUNS = 2000
 #: Bytes whose suffixes are sorted at once; groups are never cut.
 SORTED_BYTES = 1 << 20
 
+#: Bytes of a word's hash in texts taken word by word.
+HASH_BYTES = 4
+_IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
+
 PLACE = "doc_id bigint, text_key bigint, at int"
 RUN = f"{PLACE}, start int, stop int, inner boolean, gram bigint, body bigint"
 
@@ -46,16 +53,33 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
 
 
-def _runs(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """Runs of passages with one smallest hash: bytes start to stop of the text.
+def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same texts with the hashes of their words, end to end, as ``data``."""
+    for batch in ta.slices(batches, ("data",)):
+        data, offsets = ta.utf8(batch.column("data"))
+        starts, ends, first = ta.word_ranges(data, offsets, _IN_WORD)
+        hashes = ta.byte_hasher(data)(starts, ends).astype(np.uint32)
+        column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(first.astype(np.int64) * HASH_BYTES), pa.py_buffer(hashes)])
+        yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "text_key", "at"]).columns, column.cast(pa.binary())], ["doc_id", "text_key", "at", "data"])
+
+
+def _elements(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' elements of ``width`` bytes end to end, and where each text begins."""
+    data, offsets = ta.utf8(column)
+    return data.view(f"u{width}"), offsets // width
+
+
+def _runs(batches: Iterator[pa.RecordBatch], length: int, gram: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Runs of passages with one smallest hash: elements start to stop of the text.
 
     ``inner`` says that the smallest hash recurs, so the run may repeat itself.
     """
     for batch in ta.slices(batches, ("data",)):
-        data, offsets = ta.utf8(batch.column("data"))
+        data, offsets = _elements(batch.column("data"), width)
         if len(data) < length:
             continue
-        hasher, places = ta.byte_hasher(data), np.arange(len(data) - gram + 1)
+        hasher = ta.byte_hasher(data) if width == 1 else ta.RangeHasher(ta.mix(data.astype(np.uint64)))
+        places = np.arange(len(data) - gram + 1)
         grams = hasher(places, places + gram)
         least = _window_minimum(grams, length - gram + 1)
         text = np.repeat(np.arange(batch.num_rows), np.diff(offsets))[: len(least)]
@@ -80,14 +104,14 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator
 
 
 def factors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each of ``starts`` (ascending): do its ``length`` bytes start earlier too, and later too?
+    """For each of ``starts`` (ascending): do its ``length`` elements start earlier too, and later too?
 
     Ranks by the first 8 bytes are doubled until they cover ``length``.
     """
-    padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
-    ranks, covered = np.zeros(len(data), np.uint64), min(8, length)
+    padded = np.concatenate([data, np.zeros(length + 8, data.dtype)])
+    ranks, covered = np.zeros(len(data), np.uint64), min(8 // data.itemsize, length)
     for k in range(covered):
-        ranks = (ranks << np.uint64(8)) | padded[k : k + len(data)]
+        ranks = (ranks << np.uint64(8 * data.itemsize)) | padded[k : k + len(data)]
     places = np.arange(len(data))
     while True:
         ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
@@ -107,8 +131,8 @@ def factors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarr
     return earlier, later
 
 
-def _spans_of_groups(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
-    data, offsets = ta.utf8(table.column("data").combine_chunks())
+def _spans_of_groups(table: pa.Table, length: int, width: int) -> Iterator[pa.RecordBatch]:
+    data, offsets = _elements(table.column("data").combine_chunks(), width)
     sizes = np.diff(offsets)
     n_starts = sizes - length + 1
     source = np.repeat(np.arange(len(sizes)), n_starts)
@@ -130,7 +154,7 @@ def _spans_of_groups(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
         ).to_batches()
 
 
-def _sorted_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _sorted_groups(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
     """Takes rows by group and sorts the suffixes of as many whole groups as fit."""
     held, size = [], 0
     for batch in ta.slices(batches, ("data",), SORTED_BYTES // 4):
@@ -141,23 +165,24 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
             groups = table.column("gram").to_numpy()
             cut = int(np.searchsorted(groups, groups[-1]))
             if cut:
-                yield from _spans_of_groups(table.slice(0, cut), length)
+                yield from _spans_of_groups(table.slice(0, cut), length, width)
             held = table.slice(cut).to_batches()
             size = sum(x.nbytes for x in held)
     if held:
-        yield from _spans_of_groups(pa.Table.from_batches(held), length)
+        yield from _spans_of_groups(pa.Table.from_batches(held), length, width)
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH, group_runs: int = GROUP_RUNS) -> DataFrame:
-    """Every passage of ``length`` bytes or more that also starts elsewhere, in the same text or another.
+def repeated_spans(texts: DataFrame, length: int = LENGTH, group_runs: int = GROUP_RUNS, width: int = 1) -> DataFrame:
+    """Every passage of ``length`` elements or more that also starts elsewhere, in the same text or another.
 
-    ``texts``: doc_id, text_key (tells texts with one doc_id apart), at (0), data.
-    Returns doc_id, text_key, start, stop (bytes, may overlap) and ``earlier``:
+    ``texts``: doc_id, text_key (tells texts with one doc_id apart), at (0), data,
+    whose elements have ``width`` bytes each.
+    Returns doc_id, text_key, start, stop (elements, may overlap) and ``earlier``:
     whether a copy comes before it by doc_id, text_key and place.
     """
     gram, found = length // 2, None
     while True:
-        all_runs = stored(in_small_batches(texts).mapInArrow(partial(_runs, length=length, gram=gram), RUN), "runs")
+        all_runs = stored(in_small_batches(texts).mapInArrow(partial(_runs, length=length, gram=gram, width=width), RUN), "runs")
         again = all_runs.groupBy("gram").agg(F.count("*").alias("n"), F.bool_or("inner").alias("inner")).where("n > 1 or inner").select("gram")
         runs = stored(all_runs.join(again, "gram", "left_semi"), "repeated_runs")
 
@@ -178,14 +203,14 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, group_runs: int = GRO
         sources = texts.withColumnRenamed("doc_id", source_id)
         pieces = stored(
             wanted.join(sources, wanted.doc_id.eqNullSafe(sources[source_id]) & (wanted.text_key == sources.text_key) & (wanted["at"] == sources["at"]))
-            .select("gram", "bodies", "doc_id", wanted.text_key, (wanted["at"] + F.col("start")).alias("at"), F.expr("substring(data, start + 1, stop - start)").alias("data"))
+            .select("gram", "bodies", "doc_id", wanted.text_key, (wanted["at"] + F.col("start")).alias("at"), F.expr(f"substring(data, start * {width} + 1, (stop - start) * {width})").alias("data"))
             .dropDuplicates(["gram", "doc_id", "text_key", "at"]),
             "pieces",
         )
         small = pieces.where(F.col("bodies") <= (group_runs if gram < length else 1 << 62))
         ordered = small.repartition("gram").sortWithinPartitions("gram", "doc_id", "text_key", "at")
         spans = stored(
-            spans.union(ordered.mapInArrow(partial(_sorted_groups, length=length), "doc_id bigint, text_key bigint, start int, stop int, earlier boolean")),
+            spans.union(ordered.mapInArrow(partial(_sorted_groups, length=length, width=width), "doc_id bigint, text_key bigint, start int, stop int, earlier boolean")),
             "repeated_spans",
         )
         found = spans if found is None else found.union(spans)
@@ -198,7 +223,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, group_runs: int = GRO
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for data, spans in zip(batch.column("data"), batch.column("spans")):
+        for data, spans, word_spans in zip(batch.column("data"), batch.column("spans"), batch.column("word_spans")):
             text, kept, end, removed, n = data.as_py() or b"", [], 0, 0, 0
             for span in sorted((s["start"], s["stop"]) for s in spans.as_py() or ()):
                 if span[0] > end or not n:
@@ -207,13 +232,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     end = span[0]
                 removed += max(0, span[1] - end)
                 end = max(end, span[1])
-            rows.append((b"".join([*kept, text[end:]]), len(text), removed, n))
-        kept, sizes, removed, n = zip(*rows) if rows else ((), (), (), ())
-        out = [pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(n, pa.int64())]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *out], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+            words = last = 0
+            for start, stop in sorted((s["start"], s["stop"]) for s in word_spans.as_py() or ()):
+                words += max(0, stop - max(start, last))
+                last = max(last, stop)
+            rows.append((b"".join([*kept, text[end:]]), len(text), removed, n, words))
+        kept, *counts = zip(*rows) if rows else ((),) * 5
+        out = [pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *out], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "n_repeated_words"])
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, group_runs: int = GROUP_RUNS) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, group_runs: int = GROUP_RUNS, passage_words: int | None = None) -> DataFrame:
     """Each document's bytes without passages of ``length`` bytes that also start elsewhere.
 
     Returns doc_id, kept (binary: a cut may split a character), n_bytes,
@@ -221,11 +250,25 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tr
     ``keep_first`` keeps a passage where it occurs first by doc_id; otherwise all
     its places go.  NULL is an empty text.  Rows that repeat in id and text are
     copies of each other, all equally first.
+
+    With ``passage_words``, n_repeated_words follows: words in passages of so many
+    words that also start elsewhere, whatever white space lies between the words.
+    These are only counted, at all their places, and may be shorter than ``length``.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.lit(0).alias("at"), F.col("text").cast("binary").alias("data"))
     spans = repeated_spans(texts.where(F.octet_length("data") >= length), length, group_runs)
     if keep_first:
         spans = spans.where("earlier")
-    by_text = spans.groupBy(F.col("doc_id").alias("span_id"), F.col("text_key").alias("span_key")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    whole = texts.join(by_text, texts.doc_id.eqNullSafe(by_text.span_id) & (texts.text_key == by_text.span_key), "left").select("doc_id", "data", "spans")
-    return whole.mapInArrow(_cut, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    spans = spans.withColumn("of_words", F.lit(False))
+    if passage_words:
+        # n words have 2 n - 1 bytes at least.
+        hashes = in_small_batches(texts.where(F.octet_length("data") >= 2 * passage_words - 1)).mapInArrow(_word_hashes, texts.schema)
+        of_words = repeated_spans(hashes.where(F.octet_length("data") >= HASH_BYTES * passage_words), passage_words, group_runs, HASH_BYTES)
+        spans = spans.union(of_words.withColumn("of_words", F.lit(True)))
+    place = F.struct("start", "stop")
+    by_text = spans.groupBy(F.col("doc_id").alias("span_id"), F.col("text_key").alias("span_key")).agg(
+        F.collect_set(F.when(~F.col("of_words"), place)).alias("spans"), F.collect_set(F.when(F.col("of_words"), place)).alias("word_spans")
+    )
+    whole = texts.join(by_text, texts.doc_id.eqNullSafe(by_text.span_id) & (texts.text_key == by_text.span_key), "left").select("doc_id", "data", "spans", "word_spans")
+    cut = whole.mapInArrow(_cut, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint, n_repeated_words bigint")
+    return cut if passage_words else cut.drop("n_repeated_words")

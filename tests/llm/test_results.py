@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabulae.llm import (
-    chat_format, decontamination, license_scan, line_dedup, near_duplicates, quality_classifier, quality_rules, repeated_spans, secret_scan, sequence_packing,
+    chat_format, decontamination, license_scan, line_dedup, near_duplicates, plans, quality_classifier, quality_rules, repeated_spans, secret_scan, sequence_packing,
 )
 from tests.llm.corpus import WORD, documents, folded, prose
 
@@ -82,6 +82,28 @@ def test_repeated_passages_by_brute_force(spark, group_runs):
         assert sorted((r.doc_id, bytes(r.kept), r.n_removed) for r in got.collect()) == want[keep_first]
 
 
+@pytest.mark.parametrize("group_runs", [2000, 1])
+def test_repeated_words_by_brute_force(spark, group_runs):
+    n, shared = 10, prose(7, 30)
+    texts = [
+        prose(30, 60), " ".join(shared.split()[:9]) + " !", "? " + shared + " " + prose(31, 20), prose(32, 10) + "\t" + "\n".join(shared.split()[3:20]) + " é",
+        "a b " * 20, shared, shared, "x " * 10, "x " * 9, "", None,
+    ]
+    words = [(t or "").split() for t in texts]
+    counts = collections.Counter(tuple(w[k : k + n]) for w in words for k in range(len(w) - n + 1))
+    want = [(i, len({k + j for k in range(len(w) - n + 1) if counts[tuple(w[k : k + n])] > 1 for j in range(n)})) for i, w in enumerate(words)]
+    got = repeated_spans.without_repeats(documents(spark, texts), group_runs=group_runs, passage_words=n).collect()
+    assert sorted((r.doc_id, r.n_repeated_words) for r in got) == want
+
+
+def test_passages_of_fifty_words_are_reported_although_short(spark, tmp_path):
+    passage = " ".join(f"w{k}" for k in range(55))
+    texts = [prose(1, 70) + " " + passage, passage + " " + prose(2, 70), prose(3, 120)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = plans.repeated_passages_removed(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.n_removed, r.n_repeated_words) for r in got) == [(0, 0, 55), (1, 0, 55), (2, 0, 0)]
+
+
 def test_lines_up_to_one_word(spark):
     line = "one two three four five six seven eight nine ten eleven"
     texts = [line + "\nshort", line.replace("four", "4"), "zero " + line, line.replace(" six", ""), "short\n" + line.replace("two", "2").replace("ten", "10"), line + "\n" + line]
